@@ -19,7 +19,9 @@ from adpulse.functions.replies import drop_blank_names, reply_area_names
 from adpulse.functions.tags import area_tags, empty_tags
 from adpulse.session import broadcast_if_small
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def with_cells(events: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     min_by over a sort key is a partial aggregate, so a cell with many replies
     never gathers them in one task.
     """
-    age = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), _EPOCH)  # smaller = later
+    age = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), _epoch())  # smaller = later
     picked = (
         replies.where(F.col("body").isNotNull())
         .withColumn("geohash", geohash6(F.col("lat"), F.col("long")))

@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import flag, parse_log_timestamp
-from adpulse.functions.tags import keyword_tokens
 from adpulse.schema import AD_LOG_COLUMNS
 
-CATEGORICAL = [
-    "appid", "adplatformproviderid", "client", "devicetype", "ispname", "networkmannername",
-    "provincename", "cityname", "adspacetype", "adspacetypename", "sdkversion", "osversion",
-    "apptype", "paymode", "mediatype", "channelid", "isqualityapp", "device",
-]
-NUMERIC = ["adprice", "bidprice", "bidfloor", "pw", "ph", "aw", "ah"]
+# Impression fields that carry click signal on held-out days: the ad-slot
+# code and name, and the hour of the event. Wider sets (device model, app)
+# over-fit the smaller samples and lost AUC on later days.
+CATEGORICAL = ["adspacetype", "adspacetypename"]
+REG_PARAM = 0.05
 
 
 def impressions(events: DataFrame) -> DataFrame:
@@ -48,26 +46,18 @@ def impressions(events: DataFrame) -> DataFrame:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    t = F.col("event_time")
     return df.select(
         "*",
-        F.hour(t).cast("string").alias("f_hour"),
-        F.dayofweek(t).cast("string").alias("f_dow"),
-        F.array_join(F.slice(keyword_tokens(F.col("keywords")), 1, 3), "|").alias("f_kw"),
+        F.coalesce(F.hour("event_time").cast("string"), F.lit("")).alias("f_hour"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"c_{c}") for c in CATEGORICAL],
-        *[F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(f"n_{c}")
-          for c in NUMERIC],
     )
 
 
-def fit_and_score(train: DataFrame, score: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def fit_and_score(train: DataFrame, score: DataFrame, num_features: int = 1 << 12) -> DataFrame:
     """Fit on train impressions, return (sessionid, p_click) for score impressions."""
-    cats = ["f_hour", "f_dow", "f_kw", *[f"c_{c}" for c in CATEGORICAL]]
-    nums = [f"n_{c}" for c in NUMERIC]
-    hasher = FeatureHasher(inputCols=cats + nums, outputCol="features", numFeatures=num_features,
-                           categoricalCols=cats)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
-                            maxIter=50)
+    cats = ["f_hour", *[f"c_{c}" for c in CATEGORICAL]]
+    hasher = FeatureHasher(inputCols=cats, outputCol="features", numFeatures=num_features, categoricalCols=cats)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=REG_PARAM, maxIter=100)
     model = Pipeline(stages=[hasher, lr]).fit(_features(train))
     scored = model.transform(_features(score))
     return scored.select("sessionid", vector_to_array("probability")[1].alias("p_click"))
