@@ -34,24 +34,34 @@ def _axis_index(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.lit(0), F.least(scaled, F.lit(cells - 1))).cast("long")
 
 
-def _spread_bits(x: Column) -> Column:
-    """Move bit i of a 16-bit number to bit 2i (Morton spreading)."""
-    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
-        x = F.shiftleft(x, shift).bitwiseOR(x).bitwiseAND(F.lit(mask))
-    return x
+def _interleave(lon_idx: Column, lat_idx: Column) -> Column:
+    """30-bit code with longitude bits on the odd positions, latitude on the even ones.
+
+    A sum of one term per bit keeps each index referenced once per term, so
+    the expression stays small inside generated code.
+    """
+    terms = []
+    for i in range(_AXIS_BITS):
+        terms.append(F.shiftleft(F.shiftright(lon_idx, i).bitwiseAND(F.lit(1)), 2 * i + 1))
+        terms.append(F.shiftleft(F.shiftright(lat_idx, i).bitwiseAND(F.lit(1)), 2 * i))
+    code = terms[0]
+    for t in terms[1:]:
+        code = code.bitwiseOR(t)
+    return code
+
+
+# conv() writes base-32 digits as 0-9 then A-V; translate maps them onto the
+# geohash alphabet digit by digit.
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
 def geohash6(lat: Column, long: Column) -> Column:
     """The 6-character geohash of a point, longitude bit first.
 
     Each axis is cut into 2^15 equal slices, which is what 15 bisection steps
-    give; the two indices are interleaved and read 5 bits per character.
+    give; the two indices are interleaved into 30 bits, read 5 bits per
+    character.
     """
-    lon_idx = _axis_index(long, -180.0, 180.0)
-    lat_idx = _axis_index(lat, -90.0, 90.0)
-    bits = F.shiftleft(_spread_bits(lon_idx), 1).bitwiseOR(_spread_bits(lat_idx))
-    chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET), (F.shiftright(bits, 25 - 5 * k).bitwiseAND(F.lit(31)) + 1).cast("int"), 1)
-        for k in range(6)
-    ]
-    return F.concat(*chars)
+    code = _interleave(_axis_index(long, -180.0, 180.0), _axis_index(lat, -90.0, 90.0))
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), 6, "0")
+    return F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)

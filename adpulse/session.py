@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +42,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark a dimension table for broadcast after checking its size.
 
-    The row count is one small job on the dimension table. Above max_rows the
-    table is returned unmarked and the planner joins it with a shuffle.
+    The table is persisted and counted, one small job whose result the join
+    then reuses. Above max_rows the table is returned unmarked and the planner
+    joins it with a shuffle (sort-merge, with adaptive skew splitting).
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
