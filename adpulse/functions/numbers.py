@@ -15,7 +15,7 @@ _INT_TEXT = r"\A[+-]?[0-9]+\z"
 # suffix, or NaN / Infinity in exact case.
 _DOUBLE_TEXT = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)\z"
 # Spaces and control characters trimmed around a double (chars <= U+0020).
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(chr(c) for c in range(0x21))
 _TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -30,7 +30,7 @@ def parse_int(text: Column) -> Column:
 
 
 def _trim_controls(text: Column) -> Column:
-    return F.regexp_replace(text, _EDGE_CONTROL, "")
+    return F.btrim(text, F.lit(_EDGE_CONTROL))
 
 
 def is_valid_double(text: Column) -> Column:
@@ -38,10 +38,12 @@ def is_valid_double(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Text to double; unparseable text and NULL become 0.0."""
+    """Text to double; unparseable text and NULL become 0.0.
+
+    One pattern test decides validity; the cast itself accepts the d/f suffix.
+    """
     trimmed = _trim_controls(text)
-    number = F.regexp_replace(trimmed, r"[dDfF]\z", "").try_cast("double")
-    return F.coalesce(F.when(trimmed.rlike(_DOUBLE_TEXT), number), F.lit(0.0))
+    return F.coalesce(F.when(trimmed.rlike(_DOUBLE_TEXT), trimmed.try_cast("double")), F.lit(0.0))
 
 
 def parse_log_timestamp(text: Column) -> Column:

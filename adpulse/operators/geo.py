@@ -127,7 +127,10 @@ def refresh_area_cache(events: DataFrame, cache: DataFrame, replies: DataFrame)
 
     Existing entries stay as they are; running again on the output adds nothing.
     """
-    needed = uncached_cells(events, cache).select("geohash")
+    # A non-nullable key: a nullable one makes the optimizer push an inferred
+    # NOT NULL test on the cell below the projection, re-evaluating the whole
+    # coordinate parse and geohash inside the scan's filter.
+    needed = uncached_cells(events, cache).select(F.coalesce(F.col("geohash"), F.lit("")).alias("geohash"))
     fresh = (
         latest_replies(replies)
         .join(needed, "geohash", "left_semi")
