@@ -45,9 +45,11 @@ def test_dictionary_lookup_is_a_broadcast_join(spark, small_dir):
 
 def test_area_lookup_does_not_shuffle_events(spark, small_dir):
     plan = _plan(geo.business_area_kpis(spark, small_dir))
-    # Only the two small cell tables meet in a sort-merge join; events take the broadcast.
-    assert "BroadcastHashJoin" in plan
-    assert plan.count("SortMergeJoin") <= 2
+    # Only the two small cell tables meet in a sort-merge join (inside the
+    # broadcast side); the events take the broadcast.
+    tree = plan.split("\n\n")[0]
+    first_join = next(line for line in tree.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in first_join
 
 
 def test_top_keywords_per_province_limits_before_shuffle(spark, small_dir):
