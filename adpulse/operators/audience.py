@@ -121,3 +121,39 @@ def advertiser_spend(events: DataFrame) -> DataFrame:
         (F.sum(F.when(paid, amount("adpayment")).otherwise(0.0)) / 1000.0).alias("spend"),
         F.count_distinct(order).alias("orders"),
     )
+
+
+def slot_hour_ctr(events: DataFrame) -> DataFrame:
+    """Effective impressions, clicks and CTR per ad-slot code and hour of day.
+
+    Slot code and event hour are the fields that separate clicked from
+    unclicked impressions best, so this is the table to watch for shifts in
+    click behaviour. Rows without a parseable requestdate form the NULL hour.
+    """
+    eff = flag("iseffective") == 1
+    rm = flag("requestmode")
+    hour = F.hour(parse_log_timestamp(F.col("requestdate")))
+    per = events.groupBy("adspacetype", hour.alias("hour")).agg(
+        F.count_if((rm == 2) & eff).alias("impressions"), F.count_if((rm == 3) & eff).alias("clicks")
+    )
+    return per.select(
+        "adspacetype", "hour", "impressions", "clicks",
+        F.when(F.col("impressions") > 0, F.col("clicks") / F.col("impressions")).alias("ctr"),
+    )
+
+
+def provider_daily_spend(events: DataFrame) -> DataFrame:
+    """Bids, wins, win rate and spend per event day and ad platform provider, for pacing."""
+    bids = _billable() & (flag("isbid") == 1)
+    wins = bids & (flag("iswin") == 1) & (amount("adpayment") != 0)
+    paid = _billable() & (flag("iswin") == 1)
+    day = F.to_date(parse_log_timestamp(F.col("requestdate")))
+    per = events.groupBy(day.alias("day"), "adplatformproviderid").agg(
+        F.count_if(bids).alias("bids"),
+        F.count_if(wins).alias("wins"),
+        (F.sum(F.when(paid, amount("adpayment")).otherwise(0.0)) / 1000.0).alias("spend"),
+    )
+    return per.select(
+        "day", "adplatformproviderid", "bids", "wins",
+        F.when(F.col("bids") > 0, F.col("wins") / F.col("bids")).alias("win_rate"), "spend",
+    )

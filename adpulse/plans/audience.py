@@ -156,3 +156,11 @@ def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from adpulse.operators.propensity import click_propensity
 
     return click_propensity(tables.ad_events(spark, data_dir), TRAIN_DAYS, SCORE_DAYS)
+
+
+def slot_hour_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.slot_hour_ctr(tables.ad_events(spark, data_dir))
+
+
+def provider_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.provider_daily_spend(tables.ad_events(spark, data_dir))

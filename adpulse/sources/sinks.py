@@ -25,10 +25,12 @@ def write_json(df: DataFrame, path: str) -> None:
 def write_partitioned_json(df: DataFrame, path: str, keys: list[str]) -> None:
     """Replace path with JSON lines in one folder per value of keys (nested in key order).
 
+    Rows are first hash-partitioned on the keys, so each folder is written by
+    one task as one file instead of one small file per task and key.
     Folder names cannot hold NULL or the empty string; both are written as the
     default partition and read back as NULL, so read with an explicit schema.
     """
-    df.write.mode("overwrite").partitionBy(*keys).json(path)
+    df.repartition(*keys).write.mode("overwrite").partitionBy(*keys).json(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
