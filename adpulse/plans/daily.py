@@ -2,8 +2,8 @@
 
 One DailyConfig names the inputs, the output folder, the day (the dt= folder
 of the raw log files, or None for every file) and an optional JDBC target.
-Every step overwrites its own output folder, so rerunning a day after a
-failure gives the same outputs.
+Each run writes under output_dir/run=<id>, so rerunning a day after a failure
+gives the same outputs in a new run folder and never touches earlier ones.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ class DailyConfig:
 
 def run_daily_batch(spark: SparkSession, config: DailyConfig) -> DataFrame:
     """Run every step for the configured day; returns (step, path, rows) per output."""
-    out = config.output_dir.rstrip("/")
+    import uuid
+
+    out = f"{config.output_dir.rstrip('/')}/run={uuid.uuid4().hex}"
     lines = tables.ad_log_lines(spark, config.data_dir)
     if config.day:
         lines = lines.where(F.col("source_file").contains(f"/dt={config.day}/"))

@@ -20,7 +20,8 @@ def write_ad_log(lines: DataFrame, path: str) -> None:
     """Parse lines and replace path with the typed 85-column ad log as Parquet.
 
     The write is a single narrow stage (scan → split → typed projection →
-    files) and overwrites, so a rerun after a stop gives the same table.
+    files) into a new folder; a rerun after a stop writes the same table to
+    a fresh folder, and the stopped run's folder is never read.
     """
     write_parquet(parse_ad_log(lines), path)
 
@@ -106,7 +107,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> s
             return None
         batch = "b" + uuid.uuid4().hex  # a letter first keeps the partition value a string
         rows = parse_ad_log(lines.join(new_files, "source_file", "left_semi"), keep=LINE_KEYS)
-        write_parquet(rows, f"{table_dir}/data/batch={batch}", mode="overwrite")
+        write_parquet(rows, f"{table_dir}/data/batch={batch}")
         record = new_files.select("source_file", F.lit(batch).alias("batch")).coalesce(1)
         write_parquet(record, f"{table_dir}/files", mode="append")
         return batch

@@ -1,15 +1,18 @@
 """Day-by-day merge of audience tag profiles into a profile table.
 
-State lives in one folder: profiles/v=<n> holds complete profile snapshots
-and merged_days/ the (day, version) record of every merge. A merge writes a
-new snapshot and then appends its day record as a single file, which commits
-it; a stopped run leaves at most an unreferenced snapshot, and the next run
-merges that day again from the last committed snapshot. Merging is a union
+State lives in one folder: profiles/ holds complete profile snapshots, each
+in a folder of its own, and merged_days/ the (day, version, path) record of
+every merge. A merge writes a new snapshot and then appends its day record
+as a single file, which commits it; a stopped run leaves at most an
+unreferenced snapshot, and the next run merges that day again from the last
+committed snapshot into another new folder. Merging is a union
 and a grouped sum/min/max, so it equals one run over all days.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -48,8 +51,8 @@ def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame | None:
     days = merged_days(spark, state_dir)
     if days is None:
         return None
-    latest = days.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{state_dir}/profiles/v={latest}").select(*PROFILE_COLUMNS)
+    latest = days.orderBy(F.col("version").desc()).select("path").first()[0]
+    return spark.read.parquet(latest).select(*PROFILE_COLUMNS)
 
 
 def merge_days(spark: SparkSession, daily: DataFrame, state_dir: str) -> list[str]:
@@ -77,8 +80,11 @@ def merge_days(spark: SparkSession, daily: DataFrame, state_dir: str) -> list[st
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
         )
-        write_parquet(snapshot, f"{state_dir}/profiles/v={version}")
-        record = spark.range(1).select(F.lit(day).cast("date").alias("day"), F.lit(version).alias("version"))
+        path = f"{state_dir}/profiles/v{version}-{uuid.uuid4().hex}"
+        write_parquet(snapshot, path)
+        record = spark.range(1).select(
+            F.lit(day).cast("date").alias("day"), F.lit(version).alias("version"), F.lit(path).alias("path")
+        )
         write_parquet(record.coalesce(1), f"{state_dir}/merged_days", mode="append")
         merged.append(str(day))
     return merged
@@ -96,8 +102,9 @@ def merge_daily_user_profiles(spark: SparkSession, data_dir: str, state_dir: str
         "day", F.to_date(parse_log_timestamp(F.col("requestdate")))
     )
     tagged = tagging.event_tags(events, tables.app_dict_lines(spark, data_dir), keep=("day",))
-    write_parquet(daily_tag_weights(tagged), f"{state}/daily_weights", partition_by=["day"])
-    daily = spark.read.parquet(f"{state}/daily_weights")
+    weights_path = f"{state}/daily_weights/{uuid.uuid4().hex}"
+    write_parquet(daily_tag_weights(tagged), weights_path, partition_by=["day"])
+    daily = spark.read.parquet(weights_path)
     merge_days(spark, daily, state)
     merge_days(spark, daily, state)
     profiles = current_profiles(spark, state)

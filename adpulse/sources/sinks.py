@@ -1,4 +1,10 @@
-"""Where reports go: JSON folders, Parquet tables and JDBC tables."""
+"""Where reports go: JSON folders, Parquet tables and JDBC tables.
+
+File sinks never delete: by default they refuse a folder that already
+exists. A job that republishes a report writes a new folder, and readers
+take the newest one, so earlier output is replaced without removing files
+this run did not make.
+"""
 
 from __future__ import annotations
 
@@ -17,23 +23,24 @@ class JdbcTarget:
     batch_size: int = 10_000
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Replace path with the rows as JSON lines."""
-    df.write.mode("overwrite").json(path)
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the rows as JSON lines to a new folder."""
+    df.write.mode(mode).json(path)
 
 
-def write_partitioned_json(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace path with JSON lines in one folder per value of keys (nested in key order).
+def write_partitioned_json(df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists") -> None:
+    """JSON lines in one folder per value of keys (nested in key order), under a new folder.
 
     Rows are first hash-partitioned on the keys, so each folder is written by
     one task as one file instead of one small file per task and key.
     Folder names cannot hold NULL or the empty string; both are written as the
     default partition and read back as NULL, so read with an explicit schema.
     """
-    df.repartition(*keys).write.mode("overwrite").partitionBy(*keys).json(path)
+    df.repartition(*keys).write.mode(mode).partitionBy(*keys).json(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
+                  partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -43,6 +50,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 def write_jdbc(df: DataFrame, target: JdbcTarget, table: str, mode: str = "overwrite") -> None:
     """Write df to a database table over num_partitions parallel connections.
 
+    The default replaces the table's rows, as published report tables are.
+
     repartition (not coalesce) keeps the stages that compute df at full
     parallelism; only the final write is narrowed to what the database takes.
     """

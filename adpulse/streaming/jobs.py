@@ -10,6 +10,8 @@ group.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,15 +69,16 @@ def start_location_kpis(lines: DataFrame, report_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep a named KPI report per province and city current as lines arrive.
 
-    The aggregate state is checkpointed; every micro-batch overwrites the
-    report table with the complete result, so replaying a batch after a
-    restart writes the same table again instead of counting twice.
+    The aggregate state is checkpointed and every micro-batch writes the
+    complete result to report_dir/batch=<id>/run=<unique>. Replaying a batch
+    after a restart writes the same rows to a new run folder instead of
+    counting twice; read_report picks the newest batch.
     """
     aggs = [c.alias(n) for n, c in kpi_aggregates("sql").items()]
     report = parse_ad_log(lines).groupBy("provincename", "cityname").agg(*aggs)
 
-    def replace_report(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(report_dir)
+    def replace_report(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{report_dir}/batch={batch_id}/run=r{uuid.uuid4().hex}")
 
     writer = (report.writeStream.outputMode("complete").foreachBatch(replace_report)
               .option("checkpointLocation", checkpoint_dir))
@@ -105,6 +108,15 @@ def start_hourly_kpis(lines: DataFrame, output_dir: str, checkpoint_dir: str, la
     return writer.start(output_dir)
 
 
+def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The newest complete report written by start_location_kpis."""
+    written = spark.read.parquet(report_dir)
+    latest = written.agg(F.max("batch").alias("batch")).first()["batch"]
+    newest = written.where(F.col("batch") == F.lit(latest))
+    run = newest.agg(F.min("run")).first()[0]
+    return newest.where(F.col("run") == F.lit(run)).drop("batch", "run")
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +142,7 @@ def streaming_event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_location_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream_location_kpis")
     _run(start_location_kpis(_lines(spark, data_dir), f"{root}/report", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/report")
+    return read_report(spark, f"{root}/report")
 
 
 def streaming_hourly_kpis_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:

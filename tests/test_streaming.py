@@ -53,7 +53,7 @@ def test_stream_kpis_do_not_double_count(spark, small_dir, scratch):
     _land(lines, src, second)
     jobs.start_location_kpis(jobs.line_stream(spark, src), f"{scratch}/report", f"{scratch}/ck").awaitTermination()
     jobs.start_location_kpis(jobs.line_stream(spark, src), f"{scratch}/report", f"{scratch}/ck").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/report")
+    got = jobs.read_report(spark, f"{scratch}/report")
     assert _same(got, kpi.dimension_report(parse_ad_log(lines), "location"))
 
 
