@@ -11,6 +11,7 @@ from tests.helpers import ad_rows, evaluate
 
 
 def test_parse_int_accepts_only_plain_32_bit_integers(spark):
+    # Values made up for the test, most of them deliberately malformed.
     values = ["12", "+12", "007", "-7", "", "abc", "1.5", "1e3", "2147483648", " 12", "12 ", "１２", "12\r", None]
     assert evaluate(spark, values, parse_int) == [12, 12, 7, -7, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0]
 
@@ -56,6 +57,7 @@ def test_box_edges_are_inside(spark):
 
 
 def test_reply_names_keep_only_named_objects_of_ok_replies(spark):
+    # Geocoder replies made up for the test, including a cut-off body.
     bodies = [
         '{"status": "1", "regeocode": {"addressComponent": {"businessAreas": [{"name": "A"}, {"name": "B"}]}}}',
         '{"status": 1, "regeocode": {"addressComponent": {"businessAreas": [[], {"name": "A"}, "x"]}}}',

@@ -20,7 +20,7 @@ _ROWS = [
 _COLS = ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "adpayment"]
 
 
-def _fixture(spark):
+def _eight_rows(spark):
     rows = [dict(zip(_COLS, r), provincename="P", cityname="C") for r in _ROWS]
     for r in rows:
         r["winprice"] = float(r["winprice"])
@@ -29,12 +29,12 @@ def _fixture(spark):
 
 
 def test_named_rules(spark):
-    row = kpi.dimension_report(_fixture(spark), "location").first()
+    row = kpi.dimension_report(_eight_rows(spark), "location").first()
     assert [row[n] for n in KPI_NAMES] == [4, 3, 1, 2, 1, 5, 3, 15.5, 9.25]
 
 
 def test_vector_rules(spark):
-    row = kpi.dimension_report(_fixture(spark), "location", rules="core", layout="vector").first()
+    row = kpi.dimension_report(_eight_rows(spark), "location", rules="core", layout="vector").first()
     assert (row.province, row.city) == ("P", "C")
     assert row.value == [4.0, 0.0, 0.0, 2.0, 1.0, 5.0, 2.0, 3.0, 1.0]
 
@@ -47,7 +47,7 @@ def test_null_flags_read_zero_and_groups_without_hits_stay(spark):
 
 
 def test_rule_set_differences_lists_only_disagreements(spark):
-    got = {r.kpi: (r.sql_value, r.core_value) for r in kpi.rule_set_differences(_fixture(spark)).collect()}
+    got = {r.kpi: (r.sql_value, r.core_value) for r in kpi.rule_set_differences(_eight_rows(spark)).collect()}
     assert got == {"isnum": (3.0, 0.0), "truenum": (1.0, 0.0), "winnum": (3.0, 2.0),
                    "winprice": (15.5, 3.0), "adpay": (9.25, 1.0)}
 

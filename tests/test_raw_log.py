@@ -11,6 +11,7 @@ def _lines(spark, values):
 
 
 def test_field_count_rules(spark):
+    # Lines made up for the test: short, empty, quoted and over-long.
     lines = _lines(spark, [",".join(["x"] * 84), "," * 84, ",".join(["1"] * 87), '"b,c"', ""])
     parsed = parse_ad_log(lines, keep=("line_no",))
     assert sorted(r.line_no for r in parsed.collect()) == [2, 3]
@@ -19,6 +20,7 @@ def test_field_count_rules(spark):
 
 
 def test_bad_numbers_become_zero_and_strings_stay(spark):
+    # A line made up for the test, with deliberately corrupted numbers.
     fields = [""] * 85
     fields[0], fields[2], fields[8], fields[41], fields[84] = "s1", "abc", " 12", "1e3", "3\r"
     row = parse_ad_log(_lines(spark, [",".join(fields)])).first()
