@@ -58,10 +58,17 @@ def _code_table(value: Column, table: dict, other: str) -> Column:
     return expr.otherwise(F.lit(other))
 
 
-def ad_slot_tags(slot_type: Column, slot_name: Column) -> Column:
-    """LC:<code, two digits at least> when the code is positive, then LN:<name> unless blank."""
+def ad_slot_tags(slot_type: Column, slot_name: Column, strict: bool = False) -> Column:
+    """LC:<code, two digits at least> when the code is positive, then LN:<name> unless blank.
+
+    A code of 0 or less gives no LC tag; strict=True fails the job on such a
+    code instead, for pipelines that must not tag unknown slots silently.
+    """
     code = flag(slot_type)
     lc = F.when(code > 0, F.concat(F.lit("LC:"), F.format_string("%02d", code)))
+    if strict:
+        lc = F.when(code <= 0, F.raise_error(F.concat(F.lit("ad slot code must be positive, got "),
+                                                      code.cast("string")))).otherwise(lc)
     ln = F.when(not_blank(slot_name), F.concat(F.lit("LN:"), slot_name))
     return tag_list(lc, ln)
 

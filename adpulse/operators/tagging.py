@@ -44,9 +44,21 @@ def apply_tag_rules(df: DataFrame, rules: Mapping[str, TagRule | Column], keep:
 
 
 def event_tags(events: DataFrame, dict_lines: DataFrame, keep: tuple[str, ...] = (),
-               extra_rules: Mapping[str, TagRule | Column] | None = None) -> DataFrame:
-    """user_id and the eight tag lists (app is a single tag) for every row."""
+               extra_rules: Mapping[str, TagRule | Column] | None = None,
+               area_tables: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """user_id and the eight tag lists (app is a single tag) for every row.
+
+    With area_tables = (area cache, geocoder replies) a ninth list, `business`,
+    holds one unprefixed tag per business area of the row's cell.
+    """
     named = with_app_name(events, dict_lines)
+    if area_tables is not None:
+        from adpulse.functions.tags import area_tags, empty_tags
+        from adpulse.operators.geo import with_areas
+
+        named = with_areas(named, *area_tables)
+        extra_rules = {**(extra_rules or {}),
+                       "business": lambda: F.when(F.col("_in_box"), area_tags(F.col("areas"))).otherwise(empty_tags())}
     rules: dict[str, TagRule | Column] = {"user_id": user_id, **BUILT_IN_RULES}
     if extra_rules:
         rules.update(extra_rules)

@@ -19,9 +19,12 @@ MIN_FIELDS = 5
 PROVIDER_FIELD, NAME_FIELD, APPID_FIELD = 0, 1, 4
 
 
-def dictionary_entries(lines: DataFrame) -> DataFrame:
-    """(line_no, provider_key, name, appid) for each usable dictionary line."""
-    fields = F.split(F.col("value"), ASCII_WHITESPACE, -1)
+def dictionary_entries(lines: DataFrame, separator: str = ASCII_WHITESPACE) -> DataFrame:
+    """(line_no, provider_key, name, appid) for each usable dictionary line.
+
+    separator is a regular expression; each match separates two fields.
+    """
+    fields = F.split(F.col("value"), separator, -1)
     return (
         lines.select("line_no", fields.alias("_f"))
         .where(F.size("_f") >= MIN_FIELDS)
@@ -34,18 +37,19 @@ def dictionary_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _last_name_by(lines: DataFrame, key: str) -> DataFrame:
-    return dictionary_entries(lines).groupBy(key).agg(F.max_by("name", "line_no").alias("name"))
+def _last_name_by(lines: DataFrame, key: str, separator: str) -> DataFrame:
+    entries = dictionary_entries(lines, separator)
+    return entries.groupBy(key).agg(F.max_by("name", "line_no").alias("name"))
 
 
-def app_names(lines: DataFrame) -> DataFrame:
+def app_names(lines: DataFrame, separator: str = ASCII_WHITESPACE) -> DataFrame:
     """appid → name, one row per appid."""
-    return _last_name_by(lines, "appid")
+    return _last_name_by(lines, "appid", separator)
 
 
-def channel_names(lines: DataFrame) -> DataFrame:
+def channel_names(lines: DataFrame, separator: str = ASCII_WHITESPACE) -> DataFrame:
     """provider_key (text, kept exactly) → name, one row per key."""
-    return _last_name_by(lines, "provider_key")
+    return _last_name_by(lines, "provider_key", separator)
 
 
 def duplicate_appids(lines: DataFrame) -> DataFrame:

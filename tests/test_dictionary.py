@@ -36,3 +36,8 @@ def test_lookup_keeps_row_count(spark):
     lines = _dict(spark, ["1\tA\tx\ty\ta", "2\tB\tx\ty\ta"])
     events = ad_rows(spark, [{"appid": "a", "appname": "n"}] * 3)
     assert with_media_name(events, lines).count() == 3
+
+
+def test_separator_is_a_parameter(spark):
+    lines = _dict(spark, ["p;My App;x;y;a"])
+    assert {r.appid: r.name for r in app_names(lines, separator=";").collect()} == {"a": "My App"}

@@ -106,3 +106,11 @@ def test_location_tags_are_independent(spark):
     rows = [{"provincename": "P", "cityname": "C"}, {"provincename": "", "cityname": "C"}, {"provincename": "P"}]
     got = _tags(spark, rows, T.location_tags(F.col("provincename"), F.col("cityname")))
     assert got == [["ZP:P", "ZC:C"], ["ZC:C"], ["ZP:P"]]
+
+
+def test_strict_ad_slot_tags_fail_on_unknown_codes(spark):
+    import pytest
+
+    df = ad_rows(spark, [{"adspacetype": 0}])
+    with pytest.raises(Exception):
+        df.select(T.ad_slot_tags(F.col("adspacetype"), F.col("adspacetypename"), strict=True)).collect()

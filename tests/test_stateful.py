@@ -74,3 +74,13 @@ def test_area_refresh_is_idempotent(spark, small_dir):
     twice = geo.refresh_area_cache(events, once, replies)
     assert _same(once, twice)
     assert _same(once.join(cache.select("geohash"), "geohash", "left_semi"), cache.select(*once.columns))
+
+
+def test_event_tags_with_business_areas(spark, small_dir):
+    events = tables.ad_events(spark, small_dir)
+    cache, replies = tables.area_cache(spark, small_dir), tables.geocode_replies(spark, small_dir)
+    tagged = tagging.event_tags(events, tables.app_dict_lines(spark, small_dir), keep=("sessionid",),
+                                area_tables=(cache, replies))
+    assert tagged.columns[-1] == "business" and tagged.count() == events.count()
+    direct = geo.business_area_tags(events, cache, replies).select("sessionid", F.col("areas").alias("business"))
+    assert _same(tagged.select("sessionid", "business"), direct)
