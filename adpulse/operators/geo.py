@@ -189,3 +189,15 @@ def business_area_audience(events: DataFrame, cache: DataFrame, replies: DataFra
         F.count_distinct(F.when(F.col("_uid") != F.lit(NO_USER), F.col("_uid"))).alias("users"),
         F.count(F.lit(1)).alias("events"),
     )
+
+
+def area_hourly_footfall(events: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
+    """Rows and distinct known users per business area and hour of day."""
+    from adpulse.functions.numbers import parse_log_timestamp
+
+    hour = F.hour(parse_log_timestamp(F.col("requestdate")))
+    exploded = _rows_per_area(events, cache, replies, hour.alias("hour"), user_id().alias("_uid"))
+    return exploded.groupBy("area", "hour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.when(F.col("_uid") != F.lit(NO_USER), F.col("_uid"))).alias("users"),
+    )
