@@ -1,6 +1,6 @@
 """Command line: run the daily batch or one job and save its result.
 
-    spark-submit -m adpulse daily --data-dir /data/adlog --output-dir /out --day 2026-03-08
+    spark-submit --py-files adpulse.zip adpulse/__main__.py daily --data-dir /data/adlog --output-dir /out --day 2026-03-08
     python -m adpulse job location_kpis --data-dir /data/adlog --output /out/location_kpis
 
 The session comes from spark-submit (or a local default); set
