@@ -69,3 +69,27 @@ def test_every_token_of_a_row_shares_its_component(spark, medium_dir):
     spread = rows.join(comps, "token").groupBy("rid").agg(F.count_distinct("component").alias("n"))
     assert spread.where("n > 1").count() == 0
     assert comps.join(comps.select(F.col("token").alias("component")), "component", "left_anti").count() == 0
+
+
+def test_odd_rows_components_match_union_find(spark, data_root):
+    import os
+
+    _check(tables.ad_events(spark, os.path.join(data_root, "odd")))
+
+
+def test_merged_profiles_match_brute_force(spark, small_dir):
+    from adpulse.operators import tagging
+    from adpulse.operators.identity_graph import merged_identity_profiles
+
+    events = tables.ad_events(spark, small_dir)
+    dict_lines = tables.app_dict_lines(spark, small_dir)
+    tagged = tagging.event_tags(events, dict_lines, extra_rules={"tokens": id_tokens}).where(F.size("tokens") > 0)
+    got = {(r.component, r.tag): r.weight for r in merged_identity_profiles(tagged, token_components(events)).collect()}
+    rows = tagged.collect()
+    comp = _union_find([r.tokens for r in rows])
+    want = Counter()
+    for r in rows:
+        c = comp[r.tokens[0]]
+        for t in [*r.ad, r.app, *r.channel, *r.os, *r.carrier, *r.network, *r.keywords, *r.location]:
+            want[(c, t.tag)] += t.weight
+    assert got == dict(want)
