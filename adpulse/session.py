@@ -8,9 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables (dictionaries, area caches) are broadcast only below this
-# many rows; a larger table takes a shuffle join instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimension tables (dictionaries, area caches) are broadcast only when their
+# encoded size is at most this; a larger table takes a shuffle join instead.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 # Settings these jobs are planned for on a large cluster. They are advice for
@@ -53,14 +53,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark a dimension table for broadcast after checking its size.
 
-    The table is persisted and counted, one small job whose result the join
-    then reuses. Above max_rows the table is returned unmarked and the planner
-    joins it with a shuffle (sort-merge, with adaptive skew splitting).
+    The table is persisted and measured in one small job: the total length of
+    its rows encoded as JSON, an upper estimate of what each executor would
+    hold. Above max_bytes the table is returned unmarked and the planner joins
+    it with a shuffle (sort-merge, with adaptive skew splitting). The join
+    then reuses the persisted table.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
+    encoded = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    size = df.select(F.coalesce(F.sum(encoded), F.lit(0)).alias("bytes")).first()["bytes"]
+    if size <= max_bytes:
         return F.broadcast(df)
     return df

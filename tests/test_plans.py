@@ -55,3 +55,19 @@ def test_area_lookup_does_not_shuffle_events(spark, small_dir):
 def test_top_keywords_per_province_limits_before_shuffle(spark, small_dir):
     plan = _plan(audience.top_keywords_by_province(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_broadcast_needs_a_small_measured_size(spark):
+    from adpulse.session import broadcast_if_small
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(10).withColumnRenamed("id", "k")
+    events = spark.range(1000).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in _plan(events.join(broadcast_if_small(small), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(events.join(broadcast_if_small(big, max_bytes=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
