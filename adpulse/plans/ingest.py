@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from adpulse.operators import kpi, quality
 from adpulse.schema import AD_LOG_COLUMNS
-from adpulse.session import new_work_dir
+from adpulse.session import broadcast_if_small, new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.raw_log import parse_ad_log, short_lines, typed_arrays
 from adpulse.sources.sinks import write_parquet
@@ -106,7 +106,9 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> s
         if new_files.isEmpty():
             return None
         batch = "b" + uuid.uuid4().hex  # a letter first keeps the partition value a string
-        rows = parse_ad_log(lines.join(new_files, "source_file", "left_semi"), keep=LINE_KEYS)
+        # The file list is broadcast after a size check, so a file holding a
+        # large share of the lines never lands in one join task.
+        rows = parse_ad_log(lines.join(broadcast_if_small(new_files), "source_file", "left_semi"), keep=LINE_KEYS)
         write_parquet(rows, f"{table_dir}/data/batch={batch}")
         record = new_files.select("source_file", F.lit(batch).alias("batch")).coalesce(1)
         write_parquet(record, f"{table_dir}/files", mode="append")

@@ -56,38 +56,36 @@ def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def merge_days(spark: SparkSession, daily: DataFrame, state_dir: str) -> list[str]:
-    """Merge every day of `daily` not merged before, oldest first; returns the days merged.
+    """Merge every day of `daily` not merged before; returns the days merged, oldest first.
 
-    `daily` is (day, user_id, tag, weight). The list of days is the only thing
-    brought to the driver.
+    `daily` is (day, user_id, tag, weight). All pending days go into one new
+    snapshot, so catching up on several days rewrites the profile table once;
+    the sums, minima and maxima do not depend on the order of days. The list
+    of days is the only thing brought to the driver.
     """
     done = merged_days(spark, state_dir)
     days = daily.select("day").distinct()
     if done is not None:
         days = days.join(done.select("day"), "day", "left_anti")
     todo = sorted(r["day"] for r in days.collect())
-    merged = []
-    for day in todo:
-        done = merged_days(spark, state_dir)
-        version = 0 if done is None else int(done.agg(F.max("version")).first()[0]) + 1
-        fresh = daily.where(F.col("day") == F.lit(day)).select(
-            "user_id", "tag", "weight", F.col("day").alias("first_day"), F.col("day").alias("last_day")
-        )
-        base = current_profiles(spark, state_dir)
-        both = fresh if base is None else base.unionByName(fresh)
-        snapshot = both.groupBy("user_id", "tag").agg(
-            F.sum("weight").cast("long").alias("weight"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-        path = f"{state_dir}/profiles/v{version}-{uuid.uuid4().hex}"
-        write_parquet(snapshot, path)
-        record = spark.range(1).select(
-            F.lit(day).cast("date").alias("day"), F.lit(version).alias("version"), F.lit(path).alias("path")
-        )
-        write_parquet(record.coalesce(1), f"{state_dir}/merged_days", mode="append")
-        merged.append(str(day))
-    return merged
+    if not todo:
+        return []
+    version = 0 if done is None else int(done.agg(F.max("version")).first()[0]) + 1
+    fresh = daily.where(F.col("day").isin(todo)).select(
+        "user_id", "tag", "weight", F.col("day").alias("first_day"), F.col("day").alias("last_day")
+    )
+    base = current_profiles(spark, state_dir)
+    both = fresh if base is None else base.unionByName(fresh)
+    snapshot = both.groupBy("user_id", "tag").agg(
+        F.sum("weight").cast("long").alias("weight"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    path = f"{state_dir}/profiles/v{version}-{uuid.uuid4().hex}"
+    write_parquet(snapshot, path)
+    record = spark.createDataFrame([(d, version, path) for d in todo], "day date, version int, path string")
+    write_parquet(record.coalesce(1), f"{state_dir}/merged_days", mode="append")
+    return [str(d) for d in todo]
 
 
 def merge_daily_user_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -41,3 +41,19 @@ def test_format_then_parse_round_trip(spark, small_dir):
     numeric_safe = [c for c, t in original.dtypes if t != "double"]
     assert back.count() == original.count()
     assert back.select(*numeric_safe).exceptAll(original.select(*numeric_safe)).count() == 0
+
+
+def test_text_files_read_as_lines_in_order(spark, scratch):
+    from adpulse.sources.tables import read_text_lines
+
+    # Two made-up log files: one complete line and one short line each.
+    full = ",".join(["7"] * 85)
+    for name in ("a.log", "b.log"):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(full + "\n" + "x,y\n")
+    lines = read_text_lines(spark, scratch)
+    assert lines.count() == 4
+    parsed = parse_ad_log(lines, keep=("source_file",))
+    assert parsed.count() == 2 and parsed.select("requestmode").distinct().first()[0] == 7
+    ordered = [r.value for r in lines.where(F.col("source_file").endswith("a.log")).orderBy("line_no").collect()]
+    assert ordered == [full, "x,y"]
