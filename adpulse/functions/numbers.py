@@ -57,6 +57,27 @@ def parse_log_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_TEXT), value)
 
 
+def truncate_to_hour(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ cut to its hour, field by field, so no time zone (and no
+    daylight-saving gap) is involved."""
+    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ read as UTC, as a TIMESTAMP: hours stay whole wall-clock
+    hours whatever the session time zone, which event-time windows need."""
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch_ntz(), ts))
+
+
+def instant_to_wall_clock(ts: Column) -> Column:
+    """The inverse of wall_clock_instant."""
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), _epoch_ntz())
+
+
 def flag(c: Column | str) -> Column:
     """A 0/1 flag or code where NULL reads as 0."""
     col = F.col(c) if isinstance(c, str) else c

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.kpi import KPI_NAMES, kpi_aggregates, kpi_vector
-from adpulse.functions.numbers import parse_log_timestamp
+from adpulse.functions.numbers import parse_log_timestamp, truncate_to_hour
 
 # Report dimensions: name → grouping columns.
 DIMENSIONS: dict[str, list[str]] = {
@@ -63,7 +63,7 @@ def ad_slot_kpis(df: DataFrame) -> DataFrame:
 
 def hourly_kpis(df: DataFrame) -> DataFrame:
     """Named KPIs per event hour; rows whose requestdate does not parse form the NULL hour."""
-    hour = F.date_trunc("hour", parse_log_timestamp(F.col("requestdate"))).cast("timestamp_ntz")
+    hour = truncate_to_hour(parse_log_timestamp(F.col("requestdate")))
     return kpi_report(df.withColumn("hour", hour), ["hour"])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.kpi import KPI_NAMES, kpi_aggregates
-from adpulse.functions.numbers import parse_log_timestamp
+from adpulse.functions.numbers import instant_to_wall_clock, parse_log_timestamp, wall_clock_instant
 from adpulse.operators import tagging
 from adpulse.schema import AD_LOG_COLUMNS
 from adpulse.session import new_work_dir
@@ -94,14 +94,15 @@ def start_hourly_kpis(lines: DataFrame, output_dir: str, checkpoint_dir: str, la
     dropped, and so are rows whose event time does not parse.
     """
     parsed = parse_ad_log(lines).withColumn(
-        "event_time", parse_log_timestamp(F.col("requestdate")).cast("timestamp")
+        "event_time", wall_clock_instant(parse_log_timestamp(F.col("requestdate")))
     ).where(F.col("event_time").isNotNull())
     aggs = [c.alias(n) for n, c in kpi_aggregates("sql").items()]
     hourly = (
         parsed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(*aggs)
-        .select(F.col("window.start").alias("hour"), F.col("window.end").alias("hour_end"), *KPI_NAMES)
+        .select(instant_to_wall_clock(F.col("window.start")).alias("hour"),
+                instant_to_wall_clock(F.col("window.end")).alias("hour_end"), *KPI_NAMES)
     )
     writer = hourly.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -92,3 +92,14 @@ def test_rollup_levels_sum_up(spark, medium_dir):
     assert city.join(prov, city["provincename"].eqNullSafe(prov["provincename"])).where("s != firstnum").count() == 0
     total = rolled.where("level = 'total'").first()
     assert total.firstnum == prov.agg(F.sum("firstnum")).first()[0]
+
+
+def test_event_hours_ignore_the_session_time_zone(spark):
+    rows = [{"requestdate": "2026-03-08 02:30:00", "requestmode": 1}, {"requestdate": "2026-11-01 01:30:00", "requestmode": 1}]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = sorted(str(r.hour) for r in kpi.hourly_kpis(ad_rows(spark, rows)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hours == ["2026-03-08 02:00:00", "2026-11-01 01:00:00"]
