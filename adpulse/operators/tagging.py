@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import tags as T
 from adpulse.functions.identity import NO_USER, user_id
+from adpulse.operators.geo import with_areas
 from adpulse.operators.lookups import with_app_name
 
 TAG_LISTS = ["ad", "app", "channel", "os", "carrier", "network", "keywords", "location"]
@@ -53,12 +54,9 @@ def event_tags(events: DataFrame, dict_lines: DataFrame, keep: tuple[str, ...] =
     """
     named = with_app_name(events, dict_lines)
     if area_tables is not None:
-        from adpulse.functions.tags import area_tags, empty_tags
-        from adpulse.operators.geo import with_areas
-
         named = with_areas(named, *area_tables)
         extra_rules = {**(extra_rules or {}),
-                       "business": lambda: F.when(F.col("_in_box"), area_tags(F.col("areas"))).otherwise(empty_tags())}
+                       "business": lambda: F.when(F.col("_in_box"), T.area_tags(F.col("areas"))).otherwise(T.empty_tags())}
     rules: dict[str, TagRule | Column] = {"user_id": user_id, **BUILT_IN_RULES}
     if extra_rules:
         rules.update(extra_rules)
