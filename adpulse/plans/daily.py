@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.kpi import KPI_NAMES
 from adpulse.operators import geo, kpi, tagging
 from adpulse.operators.lookups import with_channel_name, with_media_name
 from adpulse.plans import publish
@@ -48,10 +49,15 @@ def run_daily_batch(spark: SparkSession, config: DailyConfig) -> DataFrame:
 
     publish.publish_row_counts(events, f"{out}/reports/row_counts", config.jdbc).unpersist()
     steps.append(("row_counts", f"{out}/reports/row_counts"))
-    for dimension in kpi.DIMENSIONS:
+    # All five dimension reports come from one scan (grouping sets); each is a
+    # slice of that small persisted result.
+    together = kpi.all_dimension_kpis(events).persist()
+    for dimension, keys in kpi.DIMENSIONS.items():
         path = f"{out}/reports/{dimension}"
-        publish.publish_dimension_report(events, dimension, path, config.jdbc).unpersist()
+        report = together.where(F.col("dimension") == dimension).select(*keys, *KPI_NAMES)
+        publish.publish_dimension_report(events, dimension, path, config.jdbc, report=report).unpersist()
         steps.append((dimension, path))
+    together.unpersist()
     media = kpi.kpi_report(with_media_name(events, dict_lines), ["name"], rules="core", layout="vector")
     publish.publish_vector_report(media, f"{out}/reports/media", ["name"]).unpersist()
     steps.append(("media", f"{out}/reports/media"))

@@ -37,12 +37,12 @@ def jdbc_from_session(spark: SparkSession) -> JdbcTarget | None:
 
 
 def publish_dimension_report(events: DataFrame, dimension: str, json_dir: str,
-                             jdbc: JdbcTarget | None = None) -> DataFrame:
+                             jdbc: JdbcTarget | None = None, report: DataFrame | None = None) -> DataFrame:
     """Named KPI report of one dimension, written as JSON (one folder per value)
     and, with a JDBC target, to its report table plus a row-level export of
-    the dimension and KPI input columns."""
+    the dimension and KPI input columns. A precomputed report may be passed."""
     keys = kpi.DIMENSIONS[dimension]
-    report = kpi.dimension_report(events, dimension).persist()
+    report = (report if report is not None else kpi.dimension_report(events, dimension)).persist()
     write_partitioned_json(report, json_dir, keys)
     if jdbc is not None:
         report_table, detail_table = REPORT_TABLES[dimension]
