@@ -58,7 +58,11 @@ def start_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: str, availab
 
 def start_event_tags(lines: DataFrame, dict_lines: DataFrame, output_dir: str, checkpoint_dir: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Append tagged rows keyed by (source_file, line_no); the dictionary is a static broadcast side."""
+    """Append tagged rows keyed by (source_file, line_no).
+
+    The dictionary is a static side, read and size-checked when the stream
+    starts; restart the stream to pick up a new dictionary.
+    """
     tagged = tagging.event_tags(parse_ad_log(lines, keep=LINE_KEYS), dict_lines, keep=LINE_KEYS)
     writer = tagged.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
