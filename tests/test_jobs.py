@@ -49,3 +49,11 @@ def test_daily_batch_outputs_equal_the_single_jobs(spark, small_dir, scratch):
         assert rows[dim] == kpi.dimension_report(events, dim).count()
     assert rows["row_counts"] == kpi.location_row_counts(events).count()
     assert rows["area_cache"] >= tables.area_cache(spark, small_dir).count()
+
+
+def test_command_line_runs_a_job_by_name(spark, small_dir, scratch):
+    from adpulse.__main__ import main
+
+    main(["job", "carrier_kpis", "--data-dir", small_dir, "--output", f"{scratch}/carrier"])
+    written = spark.read.parquet(f"{scratch}/carrier")
+    assert written.count() == kpi.dimension_report(tables.ad_events(spark, small_dir), "carrier").count()
