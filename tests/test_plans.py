@@ -71,3 +71,13 @@ def test_broadcast_needs_a_small_measured_size(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_coordinate_parse_is_not_copied_into_scan_filters(spark, small_dir):
+    from adpulse.operators import geo
+    from adpulse.sources import tables
+
+    plan = _plan(geo.refresh_area_cache(tables.ad_events(spark, small_dir), tables.area_cache(spark, small_dir),
+                                        tables.geocode_replies(spark, small_dir)))
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
+    assert conditions and max(line.count("RLIKE") for line in conditions) <= 4
