@@ -20,9 +20,10 @@ from adpulse.functions.numbers import flag, parse_log_timestamp
 from adpulse.schema import AD_LOG_COLUMNS
 
 # Impression fields that carry click signal on held-out days: the ad-slot
-# code and name, and the hour of the event. Wider sets (device model, app)
-# over-fit the smaller samples and lost AUC on later days.
-CATEGORICAL = ["adspacetype", "adspacetypename"]
+# code and name, the connection type, the device type and the hour of the
+# event. Wider sets (device model, app) over-fit the smaller samples and lost
+# AUC on later days.
+CATEGORICAL = ["adspacetype", "adspacetypename", "networkmannername", "devicetype"]
 REG_PARAM = 0.05
 
 
