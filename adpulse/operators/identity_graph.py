@@ -53,11 +53,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every token has one edge and it points at a root."""
+    """True when every token has one edge and it points at a root (one job)."""
     centres = edges.select(F.col("u").alias("v")).distinct()
-    if not edges.join(centres, "v", "left_semi").isEmpty():
-        return False
-    return edges.groupBy("u").count().where(F.col("count") > 1).isEmpty()
+    pointing_at_non_root = edges.join(centres, "v", "left_semi").select("u")
+    several_edges = edges.groupBy("u").count().where(F.col("count") > 1).select("u")
+    return pointing_at_non_root.unionByName(several_edges).isEmpty()
 
 
 def component_links(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
