@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.functions.numbers import parse_log_timestamp
 from adpulse.functions.tags import keyword_tokens
 from adpulse.functions.text import not_blank
 
@@ -45,3 +46,22 @@ def top_keywords(events: DataFrame, k: int = 20) -> DataFrame:
         .limit(k)
         .select("keyword", F.col("occurrences").cast("double").alias("approx_occurrences"))
     )
+
+
+def keyword_trend_by_day(events: DataFrame) -> DataFrame:
+    """Occurrences of each keyword token per event day, beside the count on the
+    calendar day before (0 when absent) and the change between them.
+
+    Counts are aggregated first; only the small per-day table is joined to
+    itself, so no token's rows are gathered in one task.
+    """
+    day = F.to_date(parse_log_timestamp(F.col("requestdate")))
+    counts = token_counts(events.withColumn("day", day).where(F.col("day").isNotNull()), ("day",))
+    before = counts.select(
+        F.date_add("day", 1).alias("day"), "keyword", F.col("occurrences").alias("previous_day_occurrences")
+    )
+    return counts.join(before, ["day", "keyword"], "left").select(
+        "day", "keyword", "occurrences",
+        F.coalesce(F.col("previous_day_occurrences"), F.lit(0)).alias("previous_day_occurrences"),
+        (F.col("occurrences") - F.coalesce(F.col("previous_day_occurrences"), F.lit(0))).alias("change"),
+    )

@@ -161,3 +161,7 @@ def slot_hour_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.provider_daily_spend(tables.ad_events(spark, data_dir))
+
+
+def keyword_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.keyword_trend_by_day(tables.ad_events(spark, data_dir))
