@@ -15,10 +15,11 @@ def test_distinct_users_within_bound(spark, medium_dir):
     events = tables.ad_events(spark, medium_dir)
     uid = user_id()
     exact = events.groupBy("appid").agg(F.count_distinct(F.when(uid != NO_USER, uid)).alias("exact"))
-    got = approx_distinct_users_by_app(events).join(exact, ["appid"], "left")
+    approx = approx_distinct_users_by_app(events)
+    got = approx.join(exact, approx["appid"].eqNullSafe(exact["appid"]), "left").select(
+        approx["appid"], "approx_users", "exact")
+    assert got.count() == exact.count()
     for r in got.collect():
-        if r.appid is None:
-            continue
         allowed = 2 if r.exact < 40 else 0.05 * r.exact
         assert abs(r.approx_users - r.exact) <= allowed, r
 
