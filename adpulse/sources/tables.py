@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import broadcast_if_small
+
 AD_EVENTS = "ad_events"
 AD_LOG_LINES = "ad_log_lines"
 APP_DICT_LINES = "app_dict_lines"
@@ -38,14 +40,27 @@ def geocode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (source_file, line_no, value).
-
-    line_no orders lines within a file: monotonically_increasing_id grows with
-    the partition index, and a file's splits are partitions in file order. It
-    is an order, not a dense 1-based number.
+    """Text files as (source_file, line_no, value), line_no 1-based within each file.
+
+    A file's lines lie in consecutive partitions, in order, and
+    monotonically_increasing_id grows along each partition. Lines are
+    therefore numbered from a small table with one row per (file, partition):
+    its row count and first id, and a running total over the file's
+    partitions. That table is broadcast back after a size check, so no file's
+    lines are ever gathered in one task.
     """
-    return spark.read.text(path).select(
+    raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.monotonically_increasing_id().alias("line_no"),
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id"),
         "value",
     )
+    pieces = raw.groupBy("source_file", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("source_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        "source_file", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    numbered = raw.join(broadcast_if_small(offsets), ["source_file", "_part"])
+    return numbered.select(
+        "source_file", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
+    )

@@ -55,5 +55,23 @@ def test_text_files_read_as_lines_in_order(spark, scratch):
     assert lines.count() == 4
     parsed = parse_ad_log(lines, keep=("source_file",))
     assert parsed.count() == 2 and parsed.select("requestmode").distinct().first()[0] == 7
-    ordered = [r.value for r in lines.where(F.col("source_file").endswith("a.log")).orderBy("line_no").collect()]
-    assert ordered == [full, "x,y"]
+    ordered = [(r.line_no, r.value) for r in lines.where(F.col("source_file").endswith("a.log")).orderBy("line_no").collect()]
+    assert ordered == [(1, full), (2, "x,y")]
+
+
+def test_line_numbers_stay_exact_across_file_splits(spark, scratch):
+    from adpulse.sources.tables import read_text_lines
+
+    # A made-up file large enough to be split into several partitions.
+    with open(f"{scratch}/big.log", "w", encoding="utf-8") as fh:
+        for i in range(1, 20001):
+            fh.write(f"{i},{'p' * 40}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_text_lines(spark, f"{scratch}/big.log")
+        assert lines.rdd.getNumPartitions() > 1
+        bad = lines.where(F.split("value", ",")[0].cast("long") != F.col("line_no")).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert bad == 0 and lines.count() == 20000
