@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import packing, sharding, token_files
+from adpulse.llm import decontamination, language, near_duplicates, packing, sharding, token_files, toxicity
+from adpulse.llm.neighbours import nearest_neighbours
 from adpulse.llm.tokens import default_tokenizer_file
 from adpulse.session import new_work_dir
 from adpulse.sources.tables import read_table
@@ -37,3 +38,39 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.cut_into_pieces(documents(spark, data_dir), default_tokenizer_file(), 2048)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(pieces, 2048)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def learned_fold(modulus: int, held_out: int = 0) -> Column:
+    """True for documents that models may learn from, and false for those held out."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(modulus)) != held_out
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates and the number of links of every document."""
+    return near_duplicates.similar_documents(documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    docs = documents(spark, data_dir)
+    weights = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels"), learned_fold(5))
+    return toxicity.score_toxicity(docs, weights).select(
+        "doc_id", (~learned_fold(5)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = documents(spark, data_dir)
+    found = language.identify_languages(docs.select("doc_id", "text"), language.learn_languages(docs, learned_fold(5)))
+    return found.select("doc_id", (~learned_fold(5)).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontamination.contained_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

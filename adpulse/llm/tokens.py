@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words are joined in groups of this many for one call of the tokenizer.
-_WORDS_PER_CALL = 2000
-# The cache is emptied when its keys and values take about this much memory.
-_CACHE_BYTES = 160_000_000
-_ENTRY_BYTES = 220
+_WORDS_PER_CALL = 200
+# At about 220 bytes a word, the cache takes up to 160 MB.
+_CACHED_WORDS = 700_000
+_SHORT_WORD = 10
 
 
 class WordCachedEncoder:
@@ -34,12 +35,17 @@ class WordCachedEncoder:
         self._starts_with_space = np.zeros(self.vocabulary_size, dtype=bool)
         for token, token_id in self._tokenizer.get_vocab().items():
             self._starts_with_space[token_id] = token.startswith("Ġ")
-        self._forget()
-
-    def _forget(self) -> None:
+        # Ids of words at the start of a text and after a space; None where the text must be encoded whole.
         self._first: dict[str, bytes | None] = {}
         self._later: dict[str, bytes | None] = {}
-        self._held = 0
+        self._ends: dict[str, bytes] = {}
+
+    def _forget(self) -> None:
+        """Make room: drop the long words, which recur least, or all words if that isn't enough."""
+        self._later = {word: ids for word, ids in self._later.items() if len(word) < _SHORT_WORD}
+        if len(self._later) > _CACHED_WORDS // 2:
+            self._later = {}
+        self._first = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -47,44 +53,56 @@ class WordCachedEncoder:
 
     def _learn_first(self, words: list[str]) -> None:
         self._first.update(zip(words, self._ids(words)))
-        for word in words:
-            if word and word[-1].isspace():
-                self._first[word] = None
+        self._first.update((word, None) for word in words if word[-1:].isspace())
 
-    def _learn_later(self, words: list[str]) -> None:
-        plain = []
+    def _learn_later(self, words: set[str]) -> None:
+        plain, ended = set(), []
         for word in words:
-            if word and not word[-1].isspace():
-                plain.append(word)
-            else:
+            stem = word.rstrip(",.")
+            if not word or word[-1].isspace():
                 self._later[word] = None
+            elif stem != word and stem[-1:].isalpha():
+                # The pattern always cuts between a letter and these marks.
+                ended.append((word, stem, word[len(stem) :]))
+                if stem not in self._later:
+                    plain.add(stem)
+            else:
+                plain.add(word)
+        plain = list(plain)
         for i in range(0, len(plain), _WORDS_PER_CALL):
             group = plain[i : i + _WORDS_PER_CALL]
             joined = self._ids([" " + " ".join(group)])[0]
             starts = np.flatnonzero(self._starts_with_space[np.frombuffer(joined, dtype="<u4")])
             if len(starts) == len(group):
-                ends = [*(4 * starts[1:]).tolist(), len(joined)]
-                self._later.update((w, joined[s:e]) for w, s, e in zip(group, (4 * starts).tolist(), ends))
+                cuts = [*(4 * starts).tolist(), len(joined)]
+                self._later.update((w, joined[a:b]) for w, a, b in zip(group, cuts, cuts[1:]))
             else:
                 self._later.update(zip(group, self._ids([" " + word for word in group])))
+        for word, stem, end in ended:
+            if end not in self._ends:
+                self._ends[end] = self._ids([end])[0]
+            self._later[word] = self._later[stem] + self._ends[end]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
-        if self._held > _CACHE_BYTES:
+        if len(self._later) > _CACHED_WORDS:
             self._forget()
         split = [(text or "").split(" ") for text in texts]
-        new_first = list({words[0] for words in split} - self._first.keys())
-        later = set()
-        for words in split:
-            later.update(words[1:])
-        new_later = list(later - self._later.keys())
-        self._learn_first(new_first)
-        self._learn_later(new_later)
-        self._held += sum(6 * len(word) + _ENTRY_BYTES for group in (new_first, new_later) for word in group)
-        out = []
+        self._learn_first(list({words[0] for words in split} - self._first.keys()))
+        later = list(itertools.chain.from_iterable(words[1:] for words in split))
+        ids = list(map(self._later.get, later))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        self._learn_later({later[i] for i in missing})
+        for i in missing:
+            ids[i] = self._later[later[i]]
+        out, at = [], 0
         for text, words in zip(texts, split):
-            ids = [self._first[words[0]], *map(self._later.get, words[1:])]
-            out.append(self._ids([text])[0] if None in ids else b"".join(ids))
+            end = at + len(words) - 1
+            try:
+                out.append(b"".join([self._first[words[0]], *ids[at:end]]))
+            except TypeError:  # a None among them
+                out.append(self._ids([text])[0])
+            at = end
         return out
 
 
