@@ -7,9 +7,10 @@ alternating the large-star and small-star rounds of Kiveris et al.,
 grouped min plus a join, needs O(log^2 n) rounds, and ends with every token
 pointing at the smallest token of its component. Each round's edge list is
 checkpointed to the shared checkpoint folder so the lineage stays short and a
-lost executor only repeats the current round. Skewed tokens (a device id on a
-huge share of rows) are handled by the partial min aggregates and by adaptive
-skew-join splitting.
+lost executor only repeats the current round. A token on a huge share of rows
+costs little in the partial min aggregates. For the joins, the minimum of each
+token is checkpointed first: adaptive execution splits a skewed join only if
+both sides come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from adpulse.functions.identity import id_tokens
 from adpulse.operators.tagging import all_tags
 from adpulse.session import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def row_tokens(events: DataFrame, *keep: str) -> DataFrame:
     """(keep..., tokens) for rows with at least one non-blank device id."""
@@ -40,13 +39,13 @@ def _normalized(pairs: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    low = cut_lineage(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
     moved = both.where(F.col("v") > F.col("u")).join(low, "u")
     return _normalized(moved.select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("u").agg(F.min("v").alias("m"))
+    low = cut_lineage(edges.groupBy("u").agg(F.min("v").alias("m")))
     moved = edges.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _normalized(moved.unionByName(own))
@@ -60,15 +59,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return pointing_at_non_root.unionByName(several_edges).isEmpty()
 
 
-def component_links(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_links(edges: DataFrame) -> DataFrame:
     """(u, v) where v is the smallest token connected to u, for non-root tokens."""
     current = cut_lineage(_normalized(edges))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        current = nxt
-        if _is_star_forest(current):
-            return current
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    while not _is_star_forest(current):
+        current = cut_lineage(_small_star(_large_star(current)))
+    return current
 
 
 def token_edges(tokens: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,15 +60,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark a dimension table for broadcast after checking its size.
 
-    The table is persisted and measured in one small job: the total length of
-    its rows encoded as JSON, an upper estimate of what each executor would
-    hold. Above max_bytes the table is returned unmarked and the planner joins
-    it with a shuffle (sort-merge, with adaptive skew splitting). The join
-    then reuses the persisted table.
+    The table is measured in one small job: the total length of its rows
+    encoded as JSON, an upper estimate of what each executor would hold. Above
+    max_bytes the table is returned unmarked and the planner joins it with a
+    shuffle (sort-merge, with adaptive skew splitting). Nothing stays cached;
+    the join reads the table again.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     encoded = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
     size = df.select(F.coalesce(F.sum(encoded), F.lit(0)).alias("bytes")).first()["bytes"]
-    if size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if size <= max_bytes else df
