@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, language, near_duplicates, packing, sharding, token_files, toxicity
+from adpulse.llm import decontamination, language, near_duplicates, packing, ppm, sharding, token_files, toxicity
 from adpulse.llm.neighbours import nearest_neighbours
 from adpulse.llm.tokens import default_tokenizer_file
 from adpulse.session import new_work_dir
@@ -74,3 +74,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontamination.contained_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    scored = ppm.score_texts(documents(spark, data_dir), learned_fold(7, held_out=2))
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
