@@ -13,6 +13,7 @@ into an automaton with the cost of every byte in every context.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.session import cut_lineage
@@ -105,6 +106,22 @@ def compile_model(contexts: pd.DataFrame, order: int) -> ByteModel:
     return ByteModel(logs, following, order)
 
 
+class _Learned:
+    """What the scoring tasks need: the contexts and the common words with their counts.
+
+    The automaton is much larger than the counts, so each Python worker
+    compiles it for itself, once.
+    """
+
+    def __init__(self, contexts: pd.DataFrame, order: int, words: np.ndarray, counts: np.ndarray):
+        self._contexts, self._order = contexts, order
+        self.words, self.counts = words, counts
+
+    @functools.cached_property
+    def model(self) -> ByteModel:
+        return compile_model(self._contexts, self._order)
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word (a run of other characters than ASCII white space), and the text it is in."""
     split = pc.ascii_split_whitespace(texts)
@@ -176,14 +193,15 @@ def score_texts(
             for i in range(0, batch.num_rows, _TEXTS_AT_A_TIME):
                 texts = _lower(batch.slice(i, _TEXTS_AT_A_TIME))
                 words.add(np.concatenate([_words(texts)[0], np.zeros(len(texts), dtype=np.int64)]))
-                joined = before + b"".join(text + b"\xff" + before for text in texts.cast(pa.binary()).to_pylist())
-                codes = np.frombuffer(joined, dtype=np.uint8).astype(np.int64)
+                coded = texts.cast(pa.binary()).to_pylist()
+                codes = np.frombuffer(before + b"".join(text + b"\xff" + before for text in coded), dtype=np.uint8).astype(np.int64)
                 n = len(codes) - order
                 run = np.zeros(n, dtype=np.int64)
                 for k in range(order + 1):
                     run = run << 8 | codes[k : k + n]
-                # Leave out what follows the end of a text; the first text starts after the same bytes.
-                runs.add(run[(run >> 8 & 0xFF != _END) | (run & 0xFF != _END)])
+                # What stands before the next text is not predicted.
+                spans = np.array([[len(text) + 1, order] for text in coded]).ravel()
+                runs.add(run[np.repeat(np.tile([True, False], len(coded)), spans)])
             for kind, counter in ((0, words), (1, runs)):
                 if counter.size > _HELD_COUNTS // 2:
                     yield rows(kind, counter)
@@ -194,29 +212,39 @@ def score_texts(
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learns, F.lit(False)).alias("learned")
     )
+    # Runs that end alike, but for the byte predicted, stay in one partition, so that contexts of two
+    # bytes and more are counted without another shuffle. Each task sends its sums, so none is large.
+    near = F.when(F.col("kind") == 0, F.col("key")).otherwise(F.expr("key div 256 & 65535"))
     counted = cut_lineage(
         texts.where("learned").select("text").mapInArrow(count, "kind int, key long, n long")
-        .groupBy("kind", "key").agg(F.sum("n").alias("n"))
+        .withColumn("near", near).repartition("kind", "near")
+        .groupBy("kind", "near", "key").agg(F.sum("n").alias("n"))
     )
     words, runs = counted.where("kind = 0").select("key", "n"), counted.where("kind = 1")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("key").alias("different")).first()
     n_bytes = runs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
 
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(order))).alias("length")
-    context = F.expr("(key div 256) & (shiftleft(1L, 8 * length) - 1)")
-    followed = (
-        runs.select("key", "n", lengths)
-        .groupBy("length", context.alias("context"), F.expr("cast(key & 255 as int)").alias("byte"))
-        .agg(F.sum("n").alias("count"))
-    )
-    frequent = followed.groupBy("length", "context").agg(F.sum("count").alias("all")).where(F.col("all") >= context_share * n_bytes)
-    model = compile_model(followed.join(F.broadcast(frequent), ["length", "context"]).drop("all").toPandas(), order)
+    context = F.expr("(key div 256) & (shiftleft(1L, 8 * length) - 1)").alias("context")
+    byte = F.expr("cast(key & 255 as int)").alias("byte")
+
+    def followed(by: list[str], first: int, last: int) -> DataFrame:
+        """Contexts of first to last bytes that are frequent, with the bytes that follow them."""
+        lengths = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("length")
+        sums = runs.select(*by, "key", "n", lengths).groupBy(*by, "length", context, byte).agg(F.sum("n").alias("count"))
+        every = F.sum("count").over(Window.partitionBy(*by, "length", "context"))
+        return sums.withColumn("every", every).where(F.col("every") >= context_share * n_bytes).select(
+            "length", "context", "byte", "count")
+
+    contexts = followed([], 0, min(order, 1))
+    if order > 1:
+        contexts = contexts.unionByName(followed(["kind", "near"], 2, order))
     common = words.where(F.col("n") >= word_share * totals["tokens"]).orderBy("key").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast((model, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    learned = _Learned(contexts.toPandas(), order, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64))
+    shared = docs.sparkSession.sparkContext.broadcast(learned)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, counts = shared.value
-        keys, logs = np.append(keys, np.iinfo(np.int64).max), np.append(np.log10(counts + 1.0), 0)
+        model = shared.value.model
+        keys, logs = np.append(shared.value.words, np.iinfo(np.int64).max), np.append(np.log10(shared.value.counts + 1.0), 0)
         for batch in batches:
             for i in range(0, batch.num_rows, _TEXTS_AT_A_TIME):
                 part = batch.slice(i, _TEXTS_AT_A_TIME)
@@ -229,7 +257,7 @@ def score_texts(
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("learned"), pa.array(model.score(texts.cast(pa.binary()).to_pylist())),
                      pa.array(np.bincount(owner, minlength=n) + 1), pa.array(np.bincount(owner[known], minlength=n)),
-                     pa.array(np.bincount(owner[known], logs[at[known]], minlength=n)), pa.array(rare, pa.list_(pa.int64()))],
+                     pa.array(np.bincount(owner[known], logs[at[known]], minlength=n), pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
                     names=["doc_id", "learned", "score", "n_tokens", "n_common", "common", "rare"])
 
     scored = cut_lineage(
