@@ -35,8 +35,12 @@ _HELD_COUNTS = 4_000_000
 
 @dataclass(frozen=True)
 class ByteModel:
-    """For each context (row) and byte: the log10 probability, and the context that follows."""
+    """For each context (row) and byte: the log10 probability, and the context that follows.
 
+    columns gives the column of each byte; all bytes that were never seen share the last one.
+    """
+
+    columns: np.ndarray
     logs: np.ndarray
     following: np.ndarray
     order: int
@@ -50,28 +54,35 @@ class ByteModel:
         n = -(-(len(run) - self.order) // _SEGMENT)
         padded = np.concatenate([run, np.full(n * _SEGMENT + self.order - len(run), _END, dtype=np.uint8)])
         segments = np.lib.stride_tricks.sliding_window_view(padded, _SEGMENT + self.order)[::_SEGMENT].T.copy()
+        segments = self.columns[segments]
+        width = self.logs.shape[1]
         logs, following = self.logs.ravel(), self.following.ravel()
         context, costs = np.zeros(n, dtype=np.int64), np.empty((_SEGMENT, n), dtype=np.float32)
         for i, column in enumerate(segments):
-            at = context * 256 + column
+            at = context * width + column
             if i >= self.order:
                 np.take(logs, at, out=costs[i - self.order])
-            context = following[at]
+            context = following[at].astype(np.int64)
         ends = np.cumsum(lengths + self.order) - self.order
         total = np.concatenate([[0], np.cumsum(costs.T.ravel(), dtype=np.float64)])
         return total[ends] - total[ends - lengths]
 
 
 def compile_model(contexts: pd.DataFrame, order: int) -> ByteModel:
-    """A model from rows (length, context, byte, count).
+    """A model from rows (run, count).
 
-    context holds the bytes as one number, the last byte lowest. Every suffix
-    and every beginning of a context must be there too.
+    run is a context and the byte after it as one number: the byte in the
+    lowest 8 bits, the context's last byte in the next, and its length from
+    bit 56. Every suffix and every beginning of a context must be there too.
     """
-    keys = (contexts["length"].to_numpy(np.int64) << 48) | contexts["context"].to_numpy(np.int64)
+    runs = contexts["run"].to_numpy(np.int64)
+    keys = runs >> 8
     states = np.union1d(keys, [0])
-    counts = np.zeros((len(states), 256), dtype=np.float32)
-    counts[np.searchsorted(states, keys), contexts["byte"].to_numpy(np.int64)] = contexts["count"]
+    seen_bytes = np.unique(runs & 255)
+    columns = np.full(256, len(seen_bytes), dtype=np.int64)
+    columns[seen_bytes] = np.arange(len(seen_bytes))
+    counts = np.zeros((len(states), len(seen_bytes) + 1), dtype=np.float32)
+    counts[np.searchsorted(states, keys), columns[runs & 255]] = contexts["count"]
     length, context = states >> 48, states & ((1 << 48) - 1)
 
     def find(length: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -85,11 +96,11 @@ def compile_model(contexts: pd.DataFrame, order: int) -> ByteModel:
 
     shorter = find(length - 1, context)
     logs, following = np.empty(counts.shape, dtype=np.float32), np.empty(counts.shape, dtype=np.int32)
-    every = np.arange(256)
+    every = np.append(seen_bytes, 0)
     for i in range(0, len(states), 2048):
         own = np.arange(i, min(i + 2048, len(states)))
         current, escaped = own, np.zeros(len(own))
-        cost, excluded = np.zeros((len(own), 256)), np.zeros((len(own), 256), dtype=bool)
+        cost, excluded = np.zeros((len(own), len(every))), np.zeros((len(own), len(every)), dtype=bool)
         for _ in range(order + 1):
             seen = np.where(excluded, 0, counts[current])
             different = (seen > 0).sum(axis=1)
@@ -102,8 +113,9 @@ def compile_model(contexts: pd.DataFrame, order: int) -> ByteModel:
         left = np.maximum(256 - excluded.sum(axis=1), 1)
         logs[own] = np.where(excluded, cost, (escaped - np.log10(left))[:, None])
         longer = (context[own, None] << 8 | every).ravel()
-        following[own] = find(np.repeat(length[own] + 1, 256), longer).reshape(-1, 256)
-    return ByteModel(logs, following, order)
+        following[own] = find(np.repeat(length[own] + 1, len(every)), longer).reshape(-1, len(every))
+    following[:, -1] = 0
+    return ByteModel(columns, logs, following, order)
 
 
 class _Learned:
@@ -232,8 +244,8 @@ def score_texts(
         lengths = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("length")
         sums = runs.select(*by, "key", "n", lengths).groupBy(*by, "length", context, byte).agg(F.sum("n").alias("count"))
         every = F.sum("count").over(Window.partitionBy(*by, "length", "context"))
-        return sums.withColumn("every", every).where(F.col("every") >= context_share * n_bytes).select(
-            "length", "context", "byte", "count")
+        run = F.expr("shiftleft(cast(length as long), 56) | shiftleft(context, 8) | byte").alias("run")
+        return sums.withColumn("every", every).where(F.col("every") >= context_share * n_bytes).select(run, "count")
 
     contexts = followed([], 0, min(order, 1))
     if order > 1:
