@@ -28,6 +28,11 @@ def in_box(long: Column, lat: Column) -> Column:
     return F.coalesce(inside, F.lit(False))
 
 
+def axis_indices(lat: Column, long: Column) -> tuple[Column, Column]:
+    """The slice of each axis, of 2^15, in which a point lies."""
+    return _axis_index(lat, -90.0, 90.0), _axis_index(long, -180.0, 180.0)
+
+
 def _axis_index(value: Column, low: float, high: float) -> Column:
     cells = 1 << _AXIS_BITS
     scaled = F.floor((value - F.lit(low)) / F.lit(high - low) * F.lit(cells))
@@ -62,6 +67,15 @@ def geohash6(lat: Column, long: Column) -> Column:
     give; the two indices are interleaved into 30 bits, read 5 bits per
     character.
     """
-    code = _interleave(_axis_index(long, -180.0, 180.0), _axis_index(lat, -90.0, 90.0))
+    return cell_name(*axis_indices(lat, long))
+
+
+def cell_name(lat_idx: Column, lon_idx: Column) -> Column:
+    """The geohash of the cell in the given slices.
+
+    Each index is used once per bit, so compute the indices in a select of
+    their own where many rows need a cell.
+    """
+    code = _interleave(lon_idx, lat_idx)
     digits = F.lpad(F.conv(code.cast("string"), 10, 32), 6, "0")
     return F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)

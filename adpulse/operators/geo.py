@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.geohash import coordinate, geohash6, in_box
+from adpulse.functions.geohash import axis_indices, cell_name, coordinate, geohash6, in_box
 from adpulse.functions.identity import NO_USER, user_id
 from adpulse.functions.kpi import KPI_NAMES, kpi_aggregates
 from adpulse.functions.numbers import parse_log_timestamp
@@ -27,13 +27,20 @@ def _epoch():
 
 
 def with_cells(events: DataFrame) -> DataFrame:
-    """Adds parsed `_long`, `_lat`, `_in_box` and `geohash` (NULL outside the box)."""
+    """Adds parsed `_long`, `_lat`, `_in_box` and `geohash` (NULL outside the box).
+
+    Each step has a select of its own, so that no value is computed again for
+    every bit of the cell.
+    """
     long, lat = coordinate(F.col("long")), coordinate(F.col("lat"))
+    lat_idx, long_idx = axis_indices(F.col("_lat"), F.col("_long"))
     return (
         events.withColumn("_long", long)
         .withColumn("_lat", lat)
         .withColumn("_in_box", in_box(F.col("_long"), F.col("_lat")))
-        .withColumn("geohash", F.when(F.col("_in_box"), geohash6(F.col("_lat"), F.col("_long"))))
+        .withColumns({"_lat_idx": F.when(F.col("_in_box"), lat_idx), "_long_idx": F.when(F.col("_in_box"), long_idx)})
+        .withColumn("geohash", cell_name(F.col("_lat_idx"), F.col("_long_idx")))
+        .drop("_lat_idx", "_long_idx")
     )
 
 

@@ -109,7 +109,7 @@ def kpi_rollup_by_province(df: DataFrame) -> DataFrame:
 
 def _differs(a: Column, b: Column, rel_tol: float) -> Column:
     either_nan = F.isnan(a) | F.isnan(b)
-    close = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
+    close = (a == b) | (F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)))
     return F.when(either_nan, ~(F.isnan(a) & F.isnan(b))).otherwise(~close)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import flag, parse_log_timestamp
-from adpulse.schema import AD_LOG_COLUMNS
 
 # Impression fields that carry click signal on held-out days: the ad-slot
 # code and name, the connection type, the device type and the hour of the
@@ -28,17 +27,17 @@ REG_PARAM = 0.05
 
 
 def impressions(events: DataFrame) -> DataFrame:
-    """One row per session with an effective impression: its first such row
-    (exact repeats ignored), its event time and the click label."""
+    """One row per session with an effective impression: the features of its
+    first such row, its event time and the click label.
+
+    Repeated rows change neither, and equal times are ordered by the features."""
     rm = flag("requestmode")
-    rows = events.select(*AD_LOG_COLUMNS).dropDuplicates()
     first = (
-        rows.where((rm == 2) & (flag("iseffective") == 1))
+        events.where((rm == 2) & (flag("iseffective") == 1))
         .groupBy("sessionid")
-        .agg(F.min_by(F.struct(*[c for c in AD_LOG_COLUMNS if c != "sessionid"]),
-                      F.struct(F.col("requestdate"), F.xxhash64(*AD_LOG_COLUMNS))).alias("imp"))
+        .agg(F.min(F.struct("requestdate", *CATEGORICAL)).alias("imp"))
     )
-    clicked = rows.groupBy("sessionid").agg(F.max(rm == 3).alias("clicked"))
+    clicked = events.groupBy("sessionid").agg(F.max(rm == 3).alias("clicked"))
     return (
         first.join(clicked, "sessionid")
         .select("sessionid", "imp.*", F.col("clicked").cast("double").alias("label"))

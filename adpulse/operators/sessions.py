@@ -41,12 +41,10 @@ def session_funnel(events: DataFrame) -> DataFrame:
 def clicks_without_impressions(events: DataFrame) -> DataFrame:
     """Sessions with click rows but no impression row (of any flags)."""
     rm = flag("requestmode")
-    per_session = distinct_rows(events).groupBy("sessionid").agg(
-        F.count_if(rm == 3).alias("clicks"),
-        F.max(rm == 2).alias("_shown"),
-        F.max(rm == 1).alias("has_request"),
-    )
-    return per_session.where((F.col("clicks") > 0) & ~F.col("_shown")).select("sessionid", "clicks", "has_request")
+    # Only click rows are compared whole; repeats do not change what a session has.
+    clicks = distinct_rows(events.where(rm == 3)).groupBy("sessionid").agg(F.count(F.lit(1)).alias("clicks"))
+    has = events.groupBy("sessionid").agg(F.max(rm == 2).alias("_shown"), F.max(rm == 1).alias("has_request"))
+    return clicks.join(has.where(~F.col("_shown")), "sessionid").select("sessionid", "clicks", "has_request")
 
 
 def funnel_by_app_slot(events: DataFrame) -> DataFrame:

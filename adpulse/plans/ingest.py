@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from adpulse.operators import kpi, quality
 from adpulse.schema import AD_LOG_COLUMNS
@@ -65,26 +64,19 @@ def ad_events_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental ingest -----------------------------------------------------
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ingested_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """(source_file, batch) of every committed file, or None before the first run."""
-    return _read_or_none(spark, f"{table_dir}/files")
+    return tables.read_if_present(spark, f"{table_dir}/files")
 
 
 def read_incremental_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Rows of committed batches only; a batch written by a stopped run is ignored."""
     files = ingested_files(spark, table_dir)
-    data = _read_or_none(spark, f"{table_dir}/data")
+    data = tables.read_if_present(spark, f"{table_dir}/data")
     if files is None or data is None:
         return None
     committed = files.select("batch").distinct()
-    return data.join(F.broadcast(committed), "batch", "left_semi").drop("batch")
+    return data.join(broadcast_if_small(committed), "batch", "left_semi").drop("batch")
 
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> str | None:

@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from adpulse.functions.numbers import parse_log_timestamp
 from adpulse.operators import tagging
@@ -35,15 +34,8 @@ def daily_tag_weights(tagged_with_day: DataFrame) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merged_days(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return _read(spark, f"{state_dir}/merged_days")
+    return tables.read_if_present(spark, f"{state_dir}/merged_days")
 
 
 def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame | None:

@@ -18,7 +18,7 @@ class JdbcTarget:
     """Connection settings for a JDBC database; credentials come from the caller."""
 
     url: str
-    properties: dict = field(default_factory=dict)
+    properties: dict = field(default_factory=dict, repr=False)  # holds the password
     num_partitions: int = 8
     batch_size: int = 10_000
 

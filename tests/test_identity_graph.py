@@ -93,3 +93,31 @@ def test_merged_profiles_match_brute_force(spark, small_dir):
         for t in [*r.ad, r.app, *r.channel, *r.os, *r.carrier, *r.network, *r.keywords, *r.location]:
             want[(c, t.tag)] += t.weight
     assert got == dict(want)
+
+
+def test_hot_token_is_split_over_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.identity_graph import _large_star
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        # One token on nine tenths of the edges.
+        edges = spark.range(60_000).select(
+            F.concat(F.lit("z"), "id").alias("u"),
+            F.when(F.col("id") % 10 != 0, "a").otherwise(F.concat(F.lit("b"), "id")).alias("v"),
+        ).repartition(8)
+        starred = _large_star(edges)
+        assert starred.count() == 60_000
+        starred.collect()
+        assert "skew=true" in starred._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
