@@ -58,8 +58,12 @@ def learn_languages(docs: DataFrame, may_learn: Column, rows_per_language: int =
     nor lang is NULL. All languages count as equally likely.
     """
     known = docs.where(may_learn & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = known.select("doc_id", "lang").withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows_per_language)
+    # About twice the rows wanted of each language are drawn first, so that a common one is no burden on a task.
+    share = known.groupBy("lang").agg((F.lit(2.0 * rows_per_language + 100) / F.count(F.lit(1))).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    some = known.select("doc_id", "lang", place.alias("place")).join(F.broadcast(share), "lang").where("place <= share")
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    drawn = some.withColumn("row", F.row_number().over(order)).where(F.col("row") <= rows_per_language)
     # A few rows for each language, whatever the size of docs.
     sample = known.select("doc_id", "lang", "text").join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id")
 

@@ -17,7 +17,7 @@ from adpulse.llm.packing import cut_into_pieces, pack_pieces
 from adpulse.llm.queries import learned_fold
 from adpulse.llm.tokens import default_tokenizer_file
 from adpulse.llm.toxicity import learn_toxicity, score_toxicity
-from adpulse.session import broadcast_if_small, new_work_dir
+from adpulse.session import broadcast_if_small, cut_lineage, new_work_dir
 from adpulse.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows without a doc_id stay. Of rows that repeat a doc_id, one stays.
     """
     classes = similar_documents(docs)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
+    others = cut_lineage(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct())
     kept = docs.join(broadcast_if_small(others), "doc_id", "left_anti")
     repeated = docs.groupBy("doc_id").count().where((F.col("count") > 1) & F.col("doc_id").isNotNull()).select("doc_id")
     repeated = broadcast_if_small(repeated)
@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    leaks = cut_lineage(contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
     return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
