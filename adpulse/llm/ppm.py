@@ -245,7 +245,7 @@ def score_texts(
         sums = runs.select(*by, "key", "n", lengths).groupBy(*by, "length", context, byte).agg(F.sum("n").alias("count"))
         every = F.sum("count").over(Window.partitionBy(*by, "length", "context"))
         run = F.expr("shiftleft(cast(length as long), 56) | shiftleft(context, 8) | byte").alias("run")
-        return sums.withColumn("every", every).where(F.col("every") >= context_share * n_bytes).select(run, "count")
+        return sums.withColumn("every", every).where(F.col("every") >= context_share * n_bytes).select(run, F.col("count").cast("float"))
 
     contexts = followed([], 0, min(order, 1))
     if order > 1:
