@@ -250,8 +250,8 @@ def score_texts(
     contexts = followed([], 0, min(order, 1))
     if order > 1:
         contexts = contexts.unionByName(followed(["kind", "near"], 2, order))
-    common = words.where(F.col("n") >= word_share * totals["tokens"]).orderBy("key").toPandas()
-    learned = _Learned(contexts.toPandas(), order, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64))
+    common = words.where(F.col("n") >= word_share * totals["tokens"]).orderBy("key").toArrow()
+    learned = _Learned(contexts.toArrow().to_pandas(), order, common["key"].to_numpy(), common["n"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(learned)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
