@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("name")
     j.add_argument("--data-dir", required=True)
     j.add_argument("--output", required=True)
+    j.add_argument("--state-dir", help="folder where the job keeps published output and progress for its next run")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"adpulse-{args.command}").getOrCreate()
@@ -51,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
                                    jdbc=publish.jdbc_from_session(spark))
         daily.run_daily_batch(spark, config).show(truncate=False)
     else:
-        write_parquet(find_job(args.name)(spark, args.data_dir), args.output)
+        state = {"state_dir": args.state_dir} if args.state_dir else {}
+        write_parquet(find_job(args.name)(spark, args.data_dir, **state), args.output)
 
 
 if __name__ == "__main__":

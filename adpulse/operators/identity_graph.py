@@ -67,11 +67,11 @@ def component_links(edges: DataFrame) -> DataFrame:
     return current
 
 
-def token_edges(tokens: DataFrame) -> DataFrame:
+def token_edges(tokens: DataFrame, *keep: str) -> DataFrame:
     """Star edges (a, b): each token of a row to the row's smallest token."""
     return (
         tokens.where(F.size("tokens") > 1)
-        .select(F.array_min("tokens").alias("b"), F.explode("tokens").alias("a"))
+        .select(*keep, F.array_min("tokens").alias("b"), F.explode("tokens").alias("a"))
         .where(F.col("a") != F.col("b"))
     )
 
@@ -89,6 +89,35 @@ def token_components(events: DataFrame) -> DataFrame:
     )
 
 
+def component_drift(events: DataFrame) -> DataFrame:
+    """(day, token, previous_component, component) where a token's group changed its name.
+
+    events has day and the device ids; a day's groups come from all rows up to
+    that day. Each day starts from the groups of the day before and adds only
+    links not seen earlier. Tokens are not listed on their first day, and rows
+    with a NULL day are left out.
+    """
+    tokens = row_tokens(events.where(F.col("day").isNotNull()), "day")
+    first = F.min("day").alias("first_day")
+    seen = cut_lineage(tokens.select("day", F.explode("tokens").alias("u")).groupBy("u").agg(first))
+    edges = cut_lineage(token_edges(tokens, "day").groupBy("a", "b").agg(first))
+    before = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).limit(0)
+    changes = before.select(F.lit(None).cast("date").alias("day"), F.col("u").alias("token"),
+                            F.col("v").alias("previous_component"), F.col("v").alias("component"))
+    for day in sorted(row["first_day"] for row in edges.select("first_day").distinct().collect()):
+        fresh = edges.where(F.col("first_day") == F.lit(day)).select("a", "b")
+        now = component_links(fresh.union(before))
+        moved = (
+            now.join(before.withColumnRenamed("v", "previous"), "u", "left")
+            .withColumn("previous", F.coalesce("previous", "u"))
+            .where(F.col("previous") != F.col("v"))
+            .join(seen.where(F.col("first_day") < F.lit(day)), "u")
+        )
+        changes = changes.union(moved.select(F.lit(day), "u", "previous", "v"))
+        before = now
+    return changes
+
+
 def merged_identity_profiles(tagged_tokens: DataFrame, components: DataFrame) -> DataFrame:
     """Total tag weight per (component, tag).
 

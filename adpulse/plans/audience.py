@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.identity import id_tokens
-from adpulse.functions.numbers import amount, flag
+from adpulse.functions.numbers import amount, flag, parse_log_timestamp
 from adpulse.functions.tags import tag, tag_list
 from adpulse.operators import approx, audience, identity_graph, keywords, sessions, tagging
 from adpulse.operators.propensity import click_propensity
@@ -135,6 +135,12 @@ def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_graph.token_components(tables.ad_events(spark, data_dir))
 
 
+def identity_component_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, device-id tokens whose identity group changed since the day before."""
+    day = F.to_date(parse_log_timestamp(F.col("requestdate")))
+    return identity_graph.component_drift(tables.ad_events(spark, data_dir).withColumn("day", day))
+
+
 def merged_identity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag weights per merged identity group instead of per device id."""
     events = tables.ad_events(spark, data_dir)

@@ -2,8 +2,9 @@
 
 One DailyConfig names the inputs, the output folder, the day (the dt= folder
 of the raw log files, or None for every file) and an optional JDBC target.
-Each run writes under output_dir/run=<id>, so rerunning a day after a failure
-gives the same outputs in a new run folder and never touches earlier ones.
+Each run writes a new version in output_dir/<day> (or output_dir/all), which
+becomes the current one when all steps are done. The refreshed area cache is
+kept in output_dir/area_cache, where the next run goes on from it.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.kpi import KPI_NAMES
-from adpulse.operators import geo, kpi, tagging
+from adpulse.operators import kpi, tagging
 from adpulse.operators.lookups import with_channel_name, with_media_name
 from adpulse.plans import publish
+from adpulse.plans.geo import write_refreshed_cache
 from adpulse.plans.ingest import write_ad_log
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.sinks import JdbcTarget, write_parquet
+from adpulse.sources.versions import commit_version, new_version
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,9 @@ class DailyConfig:
 
 def run_daily_batch(spark: SparkSession, config: DailyConfig) -> DataFrame:
     """Run every step for the configured day; returns (step, path, rows) per output."""
-    import uuid
-
-    out = f"{config.output_dir.rstrip('/')}/run={uuid.uuid4().hex}"
+    root = config.output_dir.rstrip("/")
+    folder = f"{root}/{config.day or 'all'}"
+    out = new_version(folder)
     lines = tables.ad_log_lines(spark, config.data_dir)
     if config.day:
         lines = lines.where(F.col("source_file").contains(f"/dt={config.day}/"))
@@ -69,12 +72,8 @@ def run_daily_batch(spark: SparkSession, config: DailyConfig) -> DataFrame:
     write_parquet(tagging.event_tags(events, dict_lines, keep=("sessionid",)), tags_path)
     steps.append(("tags", tags_path))
 
-    cache_path = f"{out}/area_cache"
-    refreshed = geo.refresh_area_cache(
-        events, tables.area_cache(spark, config.data_dir), tables.geocode_replies(spark, config.data_dir)
-    )
-    write_parquet(refreshed, cache_path)
-    steps.append(("area_cache", cache_path))
+    steps.append(("area_cache", write_refreshed_cache(spark, events, config.data_dir, f"{root}/area_cache")))
+    commit_version(spark, folder, out)
 
     summary = None
     for order, (step, path) in enumerate(steps):
@@ -86,8 +85,13 @@ def run_daily_batch(spark: SparkSession, config: DailyConfig) -> DataFrame:
     return summary
 
 
-def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One daily batch over every raw log file, into a fresh output folder."""
-    config = DailyConfig(data_dir=data_dir, output_dir=new_work_dir(spark, "daily"),
-                         jdbc=publish.jdbc_from_session(spark))
+def daily_batch_run(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The daily batch for the last full day of the raw log, into state_dir or a fresh folder.
+
+    Files of the newest day may still arrive, so that is the day before it, if there is one.
+    """
+    day = F.regexp_extract("source_file", "/dt=([^/]+)/", 1).alias("day")
+    days = tables.ad_log_lines(spark, data_dir).select(day).where("day != ''").distinct().orderBy(F.desc("day")).take(2)
+    config = DailyConfig(data_dir=data_dir, output_dir=state_dir or new_work_dir(spark, "daily"),
+                         day=days[-1]["day"] if days else None, jdbc=publish.jdbc_from_session(spark))
     return run_daily_batch(spark, config)

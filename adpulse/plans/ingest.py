@@ -11,12 +11,13 @@ from adpulse.session import broadcast_if_small, new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.raw_log import parse_ad_log, short_lines, typed_arrays
 from adpulse.sources.sinks import write_parquet
+from adpulse.sources.versions import commit_version, new_version
 
 LINE_KEYS = ("source_file", "line_no")
 
 
 def write_ad_log(lines: DataFrame, path: str) -> None:
-    """Parse lines and replace path with the typed 85-column ad log as Parquet.
+    """Parse lines and write them to path as the typed 85-column ad log in Parquet.
 
     The write is a single narrow stage (scan → split → typed projection →
     files) into a new folder; a rerun after a stop writes the same table to
@@ -25,10 +26,15 @@ def write_ad_log(lines: DataFrame, path: str) -> None:
     write_parquet(parse_ad_log(lines), path)
 
 
-def ingest_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every raw line into a new Parquet table and return its rows as typed arrays."""
-    path = new_work_dir(spark, "ad_events")
+def ingest_ad_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest every raw line into a Parquet table and return its rows as typed arrays.
+
+    The table is the new current version in state_dir, or in a fresh folder.
+    """
+    folder = state_dir or new_work_dir(spark, "ad_events")
+    path = new_version(folder)
     write_ad_log(tables.ad_log_lines(spark, data_dir), path)
+    commit_version(spark, folder, path)
     return typed_arrays(spark.read.parquet(path))
 
 
@@ -98,6 +104,9 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> s
         if new_files.isEmpty():
             return None
         batch = "b" + uuid.uuid4().hex  # a letter first keeps the partition value a string
+        # File names between these two are all that Parquet has to read.
+        first, last = new_files.agg(F.min("source_file"), F.max("source_file")).first()
+        lines = lines.where(F.col("source_file").between(first, last))
         # The file list is broadcast after a size check, so a file holding a
         # large share of the lines never lands in one join task.
         rows = parse_ad_log(lines.join(broadcast_if_small(new_files), "source_file", "left_semi"), keep=LINE_KEYS)
@@ -109,13 +118,15 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> s
         new_files.unpersist()
 
 
-def incremental_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the incremental ingest twice on the same input; the second run adds
-    nothing. Returns the committed table as typed arrays with line keys."""
-    table_dir = new_work_dir(spark, "incremental_ad_events")
+def incremental_ingest_new_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Add the files that the table in state_dir does not have yet.
+
+    Returns the whole committed table as typed arrays with line keys. Without
+    state_dir the table starts empty in a fresh folder.
+    """
+    table_dir = state_dir or new_work_dir(spark, "incremental_ad_events")
     lines = tables.ad_log_lines(spark, data_dir)
     ingest_new_files(spark, lines, table_dir)
-    ingest_new_files(spark, lines, table_dir)
     table = read_incremental_table(spark, table_dir)
     if table is None:
         return typed_arrays(parse_ad_log(lines.limit(0), keep=LINE_KEYS), keep=LINE_KEYS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import parse_log_timestamp
 from adpulse.operators import tagging
-from adpulse.session import new_work_dir
+from adpulse.session import broadcast_if_small, new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.sinks import write_parquet
 
@@ -81,21 +81,23 @@ def merge_days(spark: SparkSession, daily: DataFrame, state_dir: str) -> list[st
 
 
 def merge_daily_user_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge each event day's tags into the profile table in order, then run
-    again to show that a rerun merges nothing twice; returns the final table.
+    """Merge the tags of every day that the profile table in state_dir lacks; returns the table.
 
-    Per-day weights come from one scan of the log, written once to the state
-    folder, so each day's merge reads only that day's aggregate.
+    Only rows of those days are tagged. Without state_dir the table starts
+    empty in a fresh folder.
     """
     state = state_dir or new_work_dir(spark, "user_profiles")
     events = tables.ad_events(spark, data_dir).withColumn(
         "day", F.to_date(parse_log_timestamp(F.col("requestdate")))
     )
+    done = merged_days(spark, state)
+    if done is not None:
+        events = events.join(broadcast_if_small(done.select("day").distinct()), "day", "left_anti")
     tagged = tagging.event_tags(events, tables.app_dict_lines(spark, data_dir), keep=("day",))
     weights_path = f"{state}/daily_weights/{uuid.uuid4().hex}"
-    write_parquet(daily_tag_weights(tagged), weights_path, partition_by=["day"])
-    daily = spark.read.parquet(weights_path)
-    merge_days(spark, daily, state)
+    weights = daily_tag_weights(tagged)
+    write_parquet(weights, weights_path, partition_by=["day"])
+    daily = spark.read.schema(weights.schema).parquet(weights_path)
     merge_days(spark, daily, state)
     profiles = current_profiles(spark, state)
     if profiles is None:

@@ -1,7 +1,9 @@
 """Publishing reports: JSON folders per dimension value and JDBC tables.
 
 A report is computed once and persisted (it is small: one row per group)
-before it goes to several sinks. JDBC targets are optional; their settings
+before it goes to several sinks. The jobs publish to state_dir, where each run
+replaces the version before it (adpulse.sources.versions finds the current
+one); without it they write to a fresh folder. JDBC targets are optional; their settings
 come from the caller, or from the session settings adpulse.jdbc.url,
 adpulse.jdbc.user and adpulse.jdbc.password.
 """
@@ -16,6 +18,7 @@ from adpulse.schema import KPI_INPUT_COLUMNS
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.sinks import JdbcTarget, write_jdbc, write_json, write_partitioned_json
+from adpulse.sources.versions import commit_version, new_version
 
 # Database tables of each published report: (aggregated report, row-level export).
 REPORT_TABLES = {
@@ -65,42 +68,54 @@ def publish_vector_report(report: DataFrame, json_dir: str, keys: list[str]) ->
     return report
 
 
-def _publish(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
-    out = new_work_dir(spark, f"reports/{dimension}")
-    return publish_dimension_report(tables.ad_events(spark, data_dir), dimension, out, jdbc_from_session(spark))
+def _publish(spark: SparkSession, data_dir: str, dimension: str, state_dir: str | None) -> DataFrame:
+    folder = state_dir or new_work_dir(spark, f"reports/{dimension}")
+    path = new_version(folder)
+    report = publish_dimension_report(tables.ad_events(spark, data_dir), dimension, path, jdbc_from_session(spark))
+    commit_version(spark, folder, path)
+    return report
 
 
-def location_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Named KPIs per province and city, published to JSON (and JDBC when configured)."""
-    return _publish(spark, data_dir, "location")
+    return _publish(spark, data_dir, "location", state_dir)
+
 
+def carrier_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _publish(spark, data_dir, "carrier", state_dir)
 
-def carrier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "carrier")
 
+def network_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _publish(spark, data_dir, "network", state_dir)
 
-def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "network")
 
+def device_type_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _publish(spark, data_dir, "device_type", state_dir)
 
-def device_type_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "device_type")
 
+def os_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _publish(spark, data_dir, "os", state_dir)
 
-def os_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "os")
 
+def location_row_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    folder = state_dir or new_work_dir(spark, "reports/row_counts")
+    path = new_version(folder)
+    counts = publish_row_counts(tables.ad_events(spark, data_dir), path, jdbc_from_session(spark))
+    commit_version(spark, folder, path)
+    return counts
 
-def location_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "reports/row_counts")
-    return publish_row_counts(tables.ad_events(spark, data_dir), out, jdbc_from_session(spark))
+
+def _publish_vectors(spark: SparkSession, report: DataFrame, name: str, state_dir: str | None) -> DataFrame:
+    folder = state_dir or new_work_dir(spark, f"reports/{name}")
+    path = new_version(folder)
+    report = publish_vector_report(report, path, ["name"])
+    commit_version(spark, folder, path)
+    return report
 
 
-def media_kpi_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "reports/media")
-    return publish_vector_report(reports.media_kpi_vectors(spark, data_dir), out, ["name"])
+def media_kpi_vectors(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _publish_vectors(spark, reports.media_kpi_vectors(spark, data_dir), "media", state_dir)
 
 
-def channel_kpi_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "reports/channel")
-    return publish_vector_report(reports.channel_kpi_vectors(spark, data_dir), out, ["name"])
+def channel_kpi_vectors(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _publish_vectors(spark, reports.channel_kpi_vectors(spark, data_dir), "channel", state_dir)

@@ -1,16 +1,17 @@
 """Where reports go: JSON folders, Parquet tables and JDBC tables.
 
 File sinks never delete: by default they refuse a folder that already
-exists. A job that republishes a report writes a new folder, and readers
-take the newest one, so earlier output is replaced without removing files
-this run did not make.
+exists. A job that republishes a report writes a new version of it (see
+adpulse.sources.versions), so earlier output is replaced without removing
+files this run did not make.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,19 @@ def write_partitioned_json(df: DataFrame, path: str, keys: list[str], mode: str
 
     Rows are first hash-partitioned on the keys, so each folder is written by
     one task as one file instead of one small file per task and key.
-    Folder names cannot hold NULL or the empty string; both are written as the
-    default partition and read back as NULL, so read with an explicit schema.
+    Folder names cannot hold NULL or the empty string, so both go to the default
+    folder. Each row therefore also has its keys in the field `group`, from
+    which read_partitioned_json restores them.
     """
-    df.repartition(*keys).write.mode(mode).partitionBy(*keys).json(path)
+    keyed = df.withColumn("group", F.struct(*keys))
+    keyed.repartition(*keys).write.mode(mode).partitionBy(*keys).json(path)
+
+
+def read_partitioned_json(spark: SparkSession, path: str, like: DataFrame, keys: list[str]) -> DataFrame:
+    """What write_partitioned_json wrote, with the columns and types of like."""
+    schema = like.drop(*keys).withColumn("group", F.lit(None).cast(like.select(*keys).schema)).schema
+    rows = spark.read.schema(schema).json(path)
+    return rows.select(*[F.col(f"group.{c}") if c in keys else F.col(c) for c in like.columns])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",

@@ -10,8 +10,6 @@ group.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +22,7 @@ from adpulse.schema import AD_LOG_COLUMNS
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.raw_log import parse_ad_log, typed_arrays
+from adpulse.sources.versions import commit_version, current_version, new_version
 
 LINE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -74,15 +73,16 @@ def start_location_kpis(lines: DataFrame, report_dir: str, checkpoint_dir: str,
     """Keep a named KPI report per province and city current as lines arrive.
 
     The aggregate state is checkpointed and every micro-batch writes the
-    complete result to report_dir/batch=<id>/run=<unique>. Replaying a batch
-    after a restart writes the same rows to a new run folder instead of
-    counting twice; read_report picks the newest batch.
+    complete result as the new current version in report_dir. Replaying a
+    batch after a restart writes the same rows again instead of counting twice.
     """
     aggs = [c.alias(n) for n, c in kpi_aggregates("sql").items()]
     report = parse_ad_log(lines).groupBy("provincename", "cityname").agg(*aggs)
 
     def replace_report(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{report_dir}/batch={batch_id}/run=r{uuid.uuid4().hex}")
+        path = new_version(report_dir)
+        batch.write.parquet(path)
+        commit_version(batch.sparkSession, report_dir, path)
 
     writer = (report.writeStream.outputMode("complete").foreachBatch(replace_report)
               .option("checkpointLocation", checkpoint_dir))
@@ -115,42 +115,40 @@ def start_hourly_kpis(lines: DataFrame, output_dir: str, checkpoint_dir: str, la
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """The newest complete report written by start_location_kpis."""
-    written = spark.read.parquet(report_dir)
-    latest = written.agg(F.max("batch").alias("batch")).first()["batch"]
-    newest = written.where(F.col("batch") == F.lit(latest))
-    run = newest.agg(F.min("run")).first()[0]
-    return newest.where(F.col("run") == F.lit(run)).drop("batch", "run")
+    return spark.read.parquet(current_version(spark, report_dir))
 
 
 # --- jobs over a data folder -------------------------------------------------
+# Output and progress stay in state_dir, where the next call goes on. Without it
+# a job starts anew in a fresh folder.
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_stream(spark, data_dir, f"{tables.AD_LOG_LINES}.parquet")
 
 
-def streaming_ingest_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ingest_ad_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw lines into a typed table; returns the table as typed arrays."""
-    root = new_work_dir(spark, "stream_ingest")
+    root = state_dir or new_work_dir(spark, "stream_ingest")
     _run(start_ingest(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
     table = spark.read.parquet(f"{root}/data").select(*LINE_KEYS, *AD_LOG_COLUMNS)
     return typed_arrays(table, keep=LINE_KEYS)
 
 
-def streaming_event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream_tags")
+def streaming_event_tags(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_dir or new_work_dir(spark, "stream_tags")
     query = start_event_tags(_lines(spark, data_dir), tables.app_dict_lines(spark, data_dir),
                              f"{root}/data", f"{root}/checkpoint")
     _run(query)
     return spark.read.parquet(f"{root}/data")
 
 
-def streaming_location_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream_location_kpis")
+def streaming_location_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_dir or new_work_dir(spark, "stream_location_kpis")
     _run(start_location_kpis(_lines(spark, data_dir), f"{root}/report", f"{root}/checkpoint"))
     return read_report(spark, f"{root}/report")
 
 
-def streaming_hourly_kpis_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "stream_hourly_kpis")
+def streaming_hourly_kpis_watermarked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_dir or new_work_dir(spark, "stream_hourly_kpis")
     _run(start_hourly_kpis(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/data")

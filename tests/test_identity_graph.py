@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from adpulse.functions.identity import id_tokens
-from adpulse.operators.identity_graph import token_components
+from adpulse.operators.identity_graph import component_drift, token_components
 from adpulse.sources import tables
 from tests.helpers import ad_rows
 
@@ -121,3 +121,31 @@ def test_hot_token_is_split_over_several_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def _drift(events):
+    """Brute force: the groups of each day's rows so far, compared with the day before."""
+    rows = [(r.day, r.tokens) for r in events.select("day", id_tokens().alias("tokens")).collect() if r.day and r.tokens]
+    before, found = {}, set()
+    for day in sorted({day for day, _ in rows}):
+        now = _union_find([tokens for at, tokens in rows if at <= day])
+        found |= {(day, t, old, now[t]) for t, old in before.items() if old != now[t]}
+        before = now
+    return found
+
+
+def test_drift_lists_the_tokens_of_the_group_that_another_row_joins(spark):
+    # Made-up device ids: on the second day one row links two groups of the first.
+    rows = [{"imei": "a", "mac": "b", "tagid": "2026-03-02"}, {"idfa": "c", "openudid": "d", "tagid": "2026-03-02"},
+            {"imei": "a", "openudid": "d", "tagid": "2026-03-03"}, {"imei": "a", "androidid": "e", "tagid": None}]
+    events = ad_rows(spark, rows).withColumn("day", F.to_date("tagid"))
+    got = [tuple(r) for r in component_drift(events).collect()]
+    assert len(got) == len(set(got)) and set(got) == _drift(events)
+    assert {token for _, token, _, _ in got} == {"IM:a", "MC:b"}
+
+
+def test_drift_of_the_log_matches_union_find(spark, small_dir):
+    events = tables.ad_events(spark, small_dir).withColumn("day", F.to_date(F.try_to_timestamp("requestdate", F.lit("yyyy-MM-dd HH:mm:ss"))))
+    got = [tuple(r) for r in component_drift(events).collect()]
+    assert len(got) == len(set(got)) > 0 and set(got) == _drift(events)
+    assert component_drift(events.limit(0)).count() == 0
