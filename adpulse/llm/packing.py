@@ -10,6 +10,8 @@ from its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
+import hashlib
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -68,15 +70,19 @@ def sequences_needed(counts: Counter, capacity: int) -> int:
     Pieces over half the capacity need a sequence each. For each k, pieces
     longer than capacity - k leave no room for pieces of k or more.
     """
-    sizes = sorted(counts)
-    best = -(-sum(n * c for n, c in counts.items()) // capacity) if counts else 0
-    for k in [0, *(n for n in sizes if 2 * n <= capacity)]:
-        alone = sum(c for n, c in counts.items() if n > capacity - k)
-        halves = {n: c for n, c in counts.items() if capacity - k >= n and 2 * n > capacity}
-        small = sum(n * c for n, c in counts.items() if k <= n and 2 * n <= capacity)
-        room = sum((capacity - n) * c for n, c in halves.items())
-        best = max(best, alone + sum(halves.values()) + max(0, -(-(small - room) // capacity)))
-    return best
+    dense = np.zeros(capacity + 1, dtype=np.int64)
+    dense[list(counts.keys())] = list(counts.values())
+    return _bound(dense)
+
+
+def _bound(counts: np.ndarray) -> int:
+    """sequences_needed for counts by length, from 0 to the capacity."""
+    capacity, half = len(counts) - 1, (len(counts) - 1) // 2
+    pieces, tokens = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
+    k = np.arange(half + 1)
+    small = tokens[half] - np.where(k > 0, tokens[k - 1], 0)
+    room = capacity * (pieces[capacity - k] - pieces[half]) - (tokens[capacity - k] - tokens[half])
+    return int(pieces[-1] - pieces[half] + np.maximum(0, -((room - small) // capacity)).max())
 
 
 def best_fit_patterns(counts: Counter, capacity: int) -> list[Pattern]:
@@ -114,50 +120,73 @@ def best_fit_patterns(counts: Counter, capacity: int) -> list[Pattern]:
     return [pattern for group in groups.values() for pattern in group]
 
 
-def _fillings(lengths: list[int], counts: Counter, room: int, waste: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of room from lengths (descending), wasting at most waste.
+def _sums(lengths: list[int], counts: np.ndarray, room: int) -> list[int]:
+    """For each i, the sums up to room that lengths[i:] can make, as the bits of a number."""
+    mask, sums = (1 << room + 1) - 1, [1]
+    for length in reversed(lengths):
+        made, copies, step = sums[-1], min(int(counts[length]), room // length), 1
+        while copies:
+            step = min(step, copies)
+            made |= made << step * length & mask
+            copies -= step
+            step *= 2
+        sums.append(made)
+    return sums[::-1]
 
-    A filling is dominated if one of its subsets can be exchanged for one
-    longer piece that still fits: the exchange leaves only smaller pieces for
-    the other sequences. The best-filled come first.
+
+def _fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, ...]]:
+    """All fillings of room that waste at most waste: the fullest first, and of these the longest pieces first.
+
+    counts may change between two fillings, but must be as before when the next one is taken.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-    smallest_sum = [0] * (len(lengths) + 1)
-    for i in range(len(lengths) - 1, -1, -1):
-        smallest_sum[i] = smallest_sum[i + 1] + lengths[i] * counts[lengths[i]]
-
-    def dominated(filling: tuple[int, ...], left: int) -> bool:
-        sums = {0: 0}
-        for length in filling:
-            sums |= {s + length: max(k + 1, sums.get(s + length, 0)) for s, k in sums.items()}
-        used = Counter(filling)
-        for total, pieces in sums.items():
-            for other in lengths:
-                if other < total:
-                    break
-                if other <= total + left and counts[other] > used[other] and (other > total or pieces > 1):
-                    return True
-        return False
-
-    def extend(i: int, left: int, filling: tuple[int, ...]) -> None:
-        if left - smallest_sum[i] > waste or len(found) >= _FILLINGS_AT_A_NODE:
-            return
-        if i == len(lengths):
-            if not dominated(filling, left):
-                found.append((left, filling))
-            return
-        length = lengths[i]
-        for times in range(min(counts[length], left // length), -1, -1):
-            extend(i + 1, left - times * length, filling + (length,) * times)
+    lengths = np.flatnonzero(counts[: room + 1])[::-1].tolist()
 
-    extend(0, room, ())
-    return [filling for _, filling in sorted(found, key=lambda x: x[0])]
+    def make(sums: list[int], i: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        while i < len(lengths) and sums[i] >> total & 1:
+            length = lengths[i]
+            i += 1
+            for times in range(min(int(counts[length]), total // length), 0, -1):
+                if sums[i] >> total - times * length & 1:
+                    for others in make(sums, i, total - times * length):
+                        yield (length,) * times + others
+
+    def every() -> Iterator[tuple[int, ...]]:
+        sums = _sums(lengths, counts, room)
+        for total in range(room, max(room - waste, 0) - 1, -1):
+            if sums[0] >> total & 1:
+                yield from make(sums, 0, total)
+
+    # Most searches take only the first filling of a place, so the table of sums is not kept for the others.
+    first = next(every(), None)
+    if first is not None:
+        yield first
+        yield from itertools.islice(every(), 1, None)
+
+
+def _dominated(filling: tuple[int, ...], counts: np.ndarray, left: int) -> bool:
+    """Whether some of the filling's pieces can be exchanged for one longer piece that still fits.
+
+    The exchange leaves only smaller pieces for the other sequences.
+    """
+    one, several = 0, 0  # sums of one piece or more, and of two or more, as bits
+    for length in filling:
+        several |= (several | one) << length
+        one |= one << length | 1 << length
+    longer, reach = one << 1 if left else 0, 1
+    while reach < left:
+        step = min(reach, left - reach)
+        longer |= longer << step
+        reach += step
+    used = Counter(filling)
+    makes = longer | several
+    return any(makes >> length & 1 for length in np.flatnonzero(counts).tolist() if counts[length] > used[length])
 
 
-# Bounds on the exact search. Where they end it, the best packing so far stands.
-_SEARCHED_LENGTHS = 60
-_FILLINGS_AT_A_NODE = 200
-_NODES = 5_000
+# Packing is NP-hard, so the search gives up after so many steps without a better packing, besides one for each length.
+_PATIENCE = 5_000
 
 
 def pack_lengths(counts: dict[int, int], capacity: int) -> list[Pattern]:
@@ -167,39 +196,72 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[Pattern]:
     the lower bound, bin completion searches for a better one: it fills the
     sequence around the longest piece left in every undominated way, skips
     fillings whose waste rules out an improvement, and stops when the bound is
-    reached. The search takes up to 60 different lengths and 5,000 steps;
-    beyond them the best packing found stands. All pieces are always placed.
+    reached. A filling is used for as many sequences as the pieces left allow,
+    and for fewer when the search comes back to it, so the steps depend on the
+    number of lengths and not on the number of pieces. All pieces are always
+    placed.
     """
     start = Counter({n: c for n, c in counts.items() if c})
     best = best_fit_patterns(start, capacity)
-    bound = sequences_needed(start, capacity)
     size = sum(times for times, _ in best)
-    if size == bound or len(start) > _SEARCHED_LENGTHS:
+    if size == sequences_needed(start, capacity):
         return best
-    total = sum(n * c for n, c in start.items())
-    steps = 0
-    # Each entry: what is left, the patterns so far, their number of sequences, and their waste.
-    stack: list[tuple[Counter, tuple[Pattern, ...], int, int]] = [(start, (), 0, 0)]
-    while stack and steps < _NODES and size > bound:
+    left = np.zeros(capacity + 1, dtype=np.int64)
+    left[list(start.keys())] = list(start.values())
+    # No sequence can be fuller than the largest sum of lengths.
+    capacity = _sums(sorted(start, reverse=True), left, capacity)[0].bit_length() - 1
+    left = left[: capacity + 1]
+    bound = _bound(left)
+    patterns: list[Pattern] = []
+    used, steps, patience = 0, 0, _PATIENCE + len(start)
+    reached: dict[bytes, int] = {}  # the fewest sequences with which the same pieces were left
+
+    def place(times: int, lengths: tuple[int, ...]) -> None:
+        np.subtract.at(left, list(lengths), times)
+
+    def fillings() -> Iterator[Pattern]:
+        """What to try for the longest piece left."""
+        longest = int(np.flatnonzero(left)[-1])
+        tokens = int(left @ np.arange(capacity + 1))
+        left[longest] -= 1
+        options = _fillings(left, capacity - longest, (size - 1 - used) * capacity - tokens)
+        while (filling := next(options, None)) is not None:
+            wrong = _dominated(filling, left, capacity - longest - sum(filling))
+            left[longest] += 1
+            lengths = (longest, *filling)
+            times = 0 if wrong else min(int(left[n]) // c for n, c in Counter(lengths).items())
+            yield times, lengths
+            while times > 1:
+                times //= 2
+                yield times, lengths
+            left[longest] -= 1
+        left[longest] += 1
+
+    open_places = [fillings()]
+    while open_places and steps < patience and size > bound:
         steps += 1
-        left, patterns, used, wasted = stack.pop()
-        if not left:
-            if used < size:
-                best, size = list(patterns), used
+        times, lengths = next(open_places[-1], (0, None))
+        if lengths is None:
+            open_places.pop()
+            if patterns:
+                times, lengths = patterns.pop()
+                place(-times, lengths)
+                used -= times
             continue
-        if used + sequences_needed(left, capacity) >= size:
+        if not times:
             continue
-        allowed = (size - 1) * capacity - total - wasted
-        longest = max(left)
-        rest = left.copy()
-        rest[longest] -= 1
-        rest = +rest
-        nodes = []
-        for filling in _fillings(sorted(rest, reverse=True), rest, capacity - longest, allowed):
-            lengths = (longest, *filling)
-            waste = capacity - sum(lengths)
-            nodes.append((+(left - Counter(lengths)), (*patterns, (1, lengths)), used + 1, wasted + waste))
-        stack.extend(reversed(nodes))
+        place(times, lengths)
+        used += times
+        state = hashlib.blake2b(left.tobytes(), digest_size=16).digest()
+        if used + _bound(left) < size and used < reached.get(state, size):
+            reached[state] = used
+            if left.any():
+                patterns.append((times, lengths))
+                open_places.append(fillings())
+                continue
+            best, size, steps = [*patterns, (times, lengths)], used, 0
+        place(-times, lengths)
+        used -= times
     return best
 
 

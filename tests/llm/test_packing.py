@@ -58,6 +58,20 @@ def test_search_improves_on_best_fit():
     raise AssertionError("no case in which the search helps")
 
 
+def test_search_does_not_depend_on_the_number_of_pieces_or_lengths():
+    skewed = {850: 60_000, 680: 60_000, 510: 60_000}
+    pairs = {n: 1_000 for i in range(40) for n in (1100 + i, 948 - i)}
+    for counts, fewest in ((skewed, 60_000), (skewed | pairs, 100_000)):
+        patterns = pack_lengths(counts, 2048)
+        placed = Counter()
+        for times, lengths in patterns:
+            assert sum(lengths) <= 2048
+            for length in lengths:
+                placed[length] += times
+        assert placed == counts
+        assert sum(times for times, _ in patterns) == fewest
+
+
 def test_pieces_fill_sequences_without_gaps_and_give_back_the_ids(make_docs, tokenizer_file):
     rows = list(enumerate(ODD_TEXTS)) + [(4, "one"), (4, "one"), (None, "no id")]
     pieces = pack_pieces(cut_into_pieces(make_docs(rows), tokenizer_file, capacity=100), 100).collect()
