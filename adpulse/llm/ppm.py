@@ -1,27 +1,26 @@
 """Scoring texts with a language model that predicts bytes by partial matching.
 
-The model is a trie of byte contexts, each with the counts of the bytes that
-followed it. A byte is predicted from the longest known context. If it never
-followed that one, the model escapes to the next shorter context, leaving out
-the bytes it has already ruled out. Escapes are estimated by the number of
-different bytes seen (method C of Moffat, 1990).
-
-Contexts are kept if they make up at least a set share of the training text,
-which bounds their number for any amount of text. The kept trie is compiled
-into an automaton with the cost of every byte in every context.
+The model is the byte contexts of the training texts, each with the counts of
+the bytes that followed it. A byte is predicted from the longest known context.
+If it never followed that one, the model escapes to the next shorter context,
+leaving out the bytes it has already ruled out. Escapes are estimated by the
+number of different bytes seen (method C of Moffat, 1990).
+
+The model grows with the training texts and is never in one place. Texts are
+gathered in chunks. Each chunk sends its different runs (a context and the byte
+after it) to the partitions of their last context bytes, where all longer
+contexts of these runs are counted, and gets back what each run costs.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.session import cut_lineage
@@ -29,109 +28,82 @@ from adpulse.session import cut_lineage
 # This byte is in no UTF-8 text. It ends every text, and stands before its beginning.
 _END = 0xFF
 _TEXTS_AT_A_TIME = 1024
-_SEGMENT = 256
+_CHUNK_BYTES = 8_000_000
 _HELD_COUNTS = 4_000_000
 
 
-@dataclass(frozen=True)
-class ByteModel:
-    """For each context (row) and byte: the log10 probability, and the context that follows.
+def _runs(texts: list[bytes], order: int) -> np.ndarray:
+    """For each byte of each text and its end: the byte and the `order` bytes before it, as one number.
 
-    columns gives the column of each byte; all bytes that were never seen share the last one.
+    The byte is in the lowest 8 bits and the one just before it in the highest,
+    so that runs whose contexts end alike are next to each other in order.
     """
+    before = bytes([_END]) * order
+    codes = np.frombuffer(before + b"".join(text + b"\xff" + before for text in texts), dtype=np.uint8)
+    # What stands before the next text is not predicted.
+    spans = np.array([[len(text) + 1, order] for text in texts], dtype=np.int64).ravel()
+    n = len(codes) - order
+    run = np.zeros(n, dtype=np.int64)
+    for k in (*range(order - 1, -1, -1), order):
+        run <<= 8
+        run |= codes[k : k + n]
+    return run[np.repeat(np.tile([True, False], len(texts)), spans)]
+
+
+def _different(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs in order, and the place of each run among them."""
+    codes, found = pd.factorize(runs)
+    order = np.argsort(found)
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    return found[order], place[codes]
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    columns: np.ndarray
-    logs: np.ndarray
-    following: np.ndarray
-    order: int
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text and its end."""
-        lengths = np.array([len(text) + 1 for text in texts], dtype=np.int64)
-        before = bytes([_END]) * self.order
-        run = np.frombuffer(before + b"".join(text + b"\xff" + before for text in texts), dtype=np.uint8)
-        # All segments advance together, each after reading the bytes before it for its context.
-        n = -(-(len(run) - self.order) // _SEGMENT)
-        padded = np.concatenate([run, np.full(n * _SEGMENT + self.order - len(run), _END, dtype=np.uint8)])
-        segments = np.lib.stride_tricks.sliding_window_view(padded, _SEGMENT + self.order)[::_SEGMENT].T.copy()
-        segments = self.columns[segments]
-        width = self.logs.shape[1]
-        logs, following = self.logs.ravel(), self.following.ravel()
-        context, costs = np.zeros(n, dtype=np.int64), np.empty((_SEGMENT, n), dtype=np.float32)
-        for i, column in enumerate(segments):
-            at = context * width + column
-            if i >= self.order:
-                np.take(logs, at, out=costs[i - self.order])
-            context = following[at].astype(np.int64)
-        ends = np.cumsum(lengths + self.order) - self.order
-        total = np.concatenate([[0], np.cumsum(costs.T.ravel(), dtype=np.float64)])
-        return total[ends] - total[ends - lengths]
-
-
-def compile_model(contexts: pd.DataFrame, order: int) -> ByteModel:
-    """A model from rows (run, count).
-
-    run is a context and the byte after it as one number: the byte in the
-    lowest 8 bits, the context's last byte in the next, and its length from
-    bit 56. Every suffix and every beginning of a context must be there too.
-    """
-    runs = contexts["run"].to_numpy(np.int64)
-    keys = runs >> 8
-    states = np.union1d(keys, [0])
-    seen_bytes = np.unique(runs & 255)
-    columns = np.full(256, len(seen_bytes), dtype=np.int64)
-    columns[seen_bytes] = np.arange(len(seen_bytes))
-    counts = np.zeros((len(states), len(seen_bytes) + 1), dtype=np.float32)
-    counts[np.searchsorted(states, keys), columns[runs & 255]] = contexts["count"]
-    length, context = states >> 48, states & ((1 << 48) - 1)
-
-    def find(length: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """The longest known suffix of each context."""
-        found = np.zeros(len(context), dtype=np.int64)
-        for size in range(1, order + 1):
-            key = (size << 48) | (context & ((1 << 8 * size) - 1))
-            at = np.minimum(np.searchsorted(states, key), len(states) - 1)
-            found = np.where((states[at] == key) & (size <= length), at, found)
-        return found
-
-    shorter = find(length - 1, context)
-    logs, following = np.empty(counts.shape, dtype=np.float32), np.empty(counts.shape, dtype=np.int32)
-    every = np.append(seen_bytes, 0)
-    for i in range(0, len(states), 2048):
-        own = np.arange(i, min(i + 2048, len(states)))
-        current, escaped = own, np.zeros(len(own))
-        cost, excluded = np.zeros((len(own), len(every))), np.zeros((len(own), len(every)), dtype=bool)
-        for _ in range(order + 1):
-            seen = np.where(excluded, 0, counts[current])
-            different = (seen > 0).sum(axis=1)
-            total = np.maximum(seen.sum(axis=1, dtype=np.float64) + different, 1)
-            cost = np.where(seen > 0, escaped[:, None] + np.log10(np.maximum(seen, 1) / total[:, None]), cost)
-            # The empty context ends the search; it is its own shorter one, where nothing new is seen.
-            escaped = np.where(different > 0, escaped + np.log10(np.maximum(different, 1) / total), escaped)
-            excluded |= seen > 0
-            current = shorter[current]
-        left = np.maximum(256 - excluded.sum(axis=1), 1)
-        logs[own] = np.where(excluded, cost, (escaped - np.log10(left))[:, None])
-        longer = (context[own, None] << 8 | every).ravel()
-        following[own] = find(np.repeat(length[own] + 1, len(every)), longer).reshape(-1, len(every))
-    following[:, -1] = 0
-    return ByteModel(columns, logs, following, order)
-
-
-class _Learned:
-    """What the scoring tasks need: the contexts and the common words with their counts.
-
-    The automaton is much larger than the counts, so each Python worker
-    compiles it for itself, once.
-    """
 
-    def __init__(self, contexts: pd.DataFrame, order: int, words: np.ndarray, counts: np.ndarray):
-        self._contexts, self._order = contexts, order
-        self.words, self.counts = words, counts
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
-    @functools.cached_property
-    def model(self) -> ByteModel:
-        return compile_model(self._contexts, self._order)
+
+def _costs(runs: np.ndarray, counts: np.ndarray, short: np.ndarray, order: int, width: int, least: float) -> np.ndarray:
+    """The log10 probability of the byte of each run.
+
+    runs are different, in order, of `width` context bytes, and all have the
+    same last two. counts says how often each was learned. short has the
+    counts of all bytes after no context and after the last context byte.
+    Contexts seen fewer than `least` times are unknown.
+    """
+    byte = runs & 255
+    cost, escaped, unseen = np.zeros(len(runs)), np.zeros(len(runs)), np.ones(len(runs), dtype=bool)
+    ruled_out: np.ndarray | int = 0  # how many bytes the longer context has ruled out
+    longer = None
+    for size in range(order, -1, -1):
+        if size > 1:
+            context = runs >> 8 * (width - size + 1)
+            context = np.cumsum(np.diff(context, prepend=context[:1]) != 0)
+            pairs, first, pair = np.unique(context << 8 | byte, return_index=True, return_inverse=True)
+            owner, times = pairs >> 8, np.bincount(pair, counts)
+        else:
+            context, pair, owner, times = np.zeros(len(runs), dtype=np.int64), byte, np.zeros(256, dtype=np.int64), short[size]
+            first = None
+        times = np.where(np.bincount(owner, times)[owner] >= least, times, 0)
+        total, different = np.bincount(owner, times)[context], np.bincount(owner, times > 0)[context]
+        seen = times[pair]
+        if longer is not None:
+            # All that followed the longer context followed this one, too.
+            its_context, its_owner, its_times, its_first = longer
+            here = times if its_first is None else seen[its_first]
+            total = total - np.bincount(its_owner, np.where(its_times > 0, here, 0))[its_context]
+        new = different - ruled_out
+        every = np.maximum(total + new, 1)
+        cost = np.where(unseen & (seen > 0), escaped + np.log10(np.maximum(seen, 1) / every), cost)
+        escaped = np.where(new > 0, escaped + np.log10(np.maximum(new, 1) / every), escaped)
+        unseen &= seen == 0
+        ruled_out, longer = different, (context, owner, times, first)
+    return np.where(unseen, escaped - np.log10(np.maximum(256 - ruled_out, 1)), cost)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +143,7 @@ def _lower(part: pa.RecordBatch) -> pa.Array:
 
 
 def score_texts(
-    docs: DataFrame, learns: Column, order: int = 6, context_share: float = 1e-5, word_share: float = 1e-6
+    docs: DataFrame, learns: Column, order: int = 6, context_share: float = 0.0, word_share: float = 1e-6
 ) -> DataFrame:
     """Scores of every row of docs (doc_id, text), learned from those where learns holds.
 
@@ -185,13 +157,41 @@ def score_texts(
     - base_score: the log10 probability under a model of single words, with
       one added to each count
 
-    Contexts of up to `order` bytes, 1 to 6, are kept if they are at least
-    context_share of the text learned from, so there are at most
-    order / context_share. Counts of single words are exact for all
-    words: those with at least word_share of all tokens go to every task, at
-    most 1 / word_share of them, and the others are joined. Words are told apart by
-    64-bit hashes. Rows with equal doc_id are all kept; other columns are ignored.
+    All contexts of up to `order` bytes, 1 to 6, are kept, unless context_share
+    asks for those only that are at least that share of the text learned from.
+    Counts of single words are exact for all words: those with at least
+    word_share of all tokens go to every task, at most 1 / word_share of them,
+    and the others are joined. Words are told apart by 64-bit hashes. Rows with
+    equal doc_id are all kept; other columns are ignored.
     """
+    width = max(order, 2)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(pa.Table.from_batches(parts).combine_chunks())
+            return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
+
+        held: list[pa.RecordBatch] = []
+        size = 0
+        for batch in batches:
+            for i in range(0, batch.num_rows, _TEXTS_AT_A_TIME // 8):
+                part = batch.slice(i, _TEXTS_AT_A_TIME // 8)
+                texts = _lower(part)
+                held.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("learned"), texts], names=["doc_id", "learned", "text"]))
+                size += pc.sum(pc.binary_length(texts)).as_py() or 0
+                if size >= _CHUNK_BYTES:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    def opened(data: pa.Scalar) -> pa.Table:
+        return pa.ipc.open_stream(data.as_buffer()).read_all().combine_chunks()
+
+    def coded(texts: pa.Table) -> list[bytes]:
+        return texts["text"].cast(pa.binary()).to_pylist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(kind: int, counter: _Counter) -> pa.RecordBatch:
@@ -199,81 +199,89 @@ def score_texts(
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys), pa.array(counts)], names=["kind", "key", "n"])
 
-        words, runs = _Counter(), _Counter()
-        before = bytes([_END]) * order
+        words, pairs = _Counter(), _Counter()
         for batch in batches:
-            for i in range(0, batch.num_rows, _TEXTS_AT_A_TIME):
-                texts = _lower(batch.slice(i, _TEXTS_AT_A_TIME))
-                words.add(np.concatenate([_words(texts)[0], np.zeros(len(texts), dtype=np.int64)]))
-                coded = texts.cast(pa.binary()).to_pylist()
-                codes = np.frombuffer(before + b"".join(text + b"\xff" + before for text in coded), dtype=np.uint8).astype(np.int64)
-                n = len(codes) - order
-                run = np.zeros(n, dtype=np.int64)
-                for k in range(order + 1):
-                    run = run << 8 | codes[k : k + n]
-                # What stands before the next text is not predicted.
-                spans = np.array([[len(text) + 1, order] for text in coded]).ravel()
-                runs.add(run[np.repeat(np.tile([True, False], len(coded)), spans)])
-            for kind, counter in ((0, words), (1, runs)):
-                if counter.size > _HELD_COUNTS // 2:
-                    yield rows(kind, counter)
-                    counter.__init__()
+            for data in batch.column("texts"):
+                texts = opened(data)
+                texts = texts.filter(texts["learned"])
+                if not len(texts):
+                    continue
+                words.add(np.concatenate([_words(texts["text"].combine_chunks())[0], np.zeros(len(texts), dtype=np.int64)]))
+                pairs.add(_runs(coded(texts), 1))
+                if words.size > _HELD_COUNTS // 2:
+                    yield rows(0, words)
+                    words = _Counter()
         yield rows(0, words)
-        yield rows(1, runs)
+        yield rows(1, pairs)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, data in zip(batch.column("chunk"), batch.column("texts")):
+                texts = opened(data)
+                own = coded(texts)
+                learned = np.repeat(texts["learned"].to_numpy(), [len(text) + 1 for text in own])
+                runs, at = _different(_runs(own, width))
+                counts = np.bincount(at, learned).astype(np.int64)
+                near, first = np.unique(runs >> 8 * (width - 1), return_index=True)
+                ends = np.append(first[1:], len(runs))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(near), chunk.as_py())), pa.array(near),
+                     pa.array([_planes(np.diff(runs[a:b], prepend=0)) for a, b in zip(first, ends)], pa.binary()),
+                     pa.array([_planes(counts[a:b]) for a, b in zip(first, ends)], pa.binary())],
+                    names=["chunk", "near", "runs", "counts"])
 
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learns, F.lit(False)).alias("learned")
     )
-    # Runs that end alike, but for the byte predicted, stay in one partition, so that contexts of two
-    # bytes and more are counted without another shuffle. Each task sends its sums, so none is large.
-    near = F.when(F.col("kind") == 0, F.col("key")).otherwise(F.expr("key div 256 & 65535"))
+    chunks = cut_lineage(texts.mapInArrow(gather, "texts binary").withColumn("chunk", F.monotonically_increasing_id()))
     counted = cut_lineage(
-        texts.where("learned").select("text").mapInArrow(count, "kind int, key long, n long")
-        .withColumn("near", near).repartition("kind", "near")
-        .groupBy("kind", "near", "key").agg(F.sum("n").alias("n"))
+        chunks.select("texts").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
     )
-    words, runs = counted.where("kind = 0").select("key", "n"), counted.where("kind = 1")
+    words = counted.where("kind = 0").select("key", "n")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("key").alias("different")).first()
-    n_bytes = runs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
-
-    context = F.expr("(key div 256) & (shiftleft(1L, 8 * length) - 1)").alias("context")
-    byte = F.expr("cast(key & 255 as int)").alias("byte")
-
-    def followed(by: list[str], first: int, last: int) -> DataFrame:
-        """Contexts of first to last bytes that are frequent, with the bytes that follow them."""
-        lengths = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("length")
-        sums = runs.select(*by, "key", "n", lengths).groupBy(*by, "length", context, byte).agg(F.sum("n").alias("count"))
-        every = F.sum("count").over(Window.partitionBy(*by, "length", "context"))
-        run = F.expr("shiftleft(cast(length as long), 56) | shiftleft(context, 8) | byte").alias("run")
-        return sums.withColumn("every", every).where(F.col("every") >= context_share * n_bytes).select(run, F.col("count").cast("float"))
-
-    contexts = followed([], 0, min(order, 1))
-    if order > 1:
-        contexts = contexts.unionByName(followed(["kind", "near"], 2, order))
     common = words.where(F.col("n") >= word_share * totals["tokens"]).orderBy("key").toArrow()
-    learned = _Learned(contexts.toArrow().to_pandas(), order, common["key"].to_numpy(), common["n"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(learned)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value.model
-        keys, logs = np.append(shared.value.words, np.iinfo(np.int64).max), np.append(np.log10(shared.value.counts + 1.0), 0)
-        for batch in batches:
-            for i in range(0, batch.num_rows, _TEXTS_AT_A_TIME):
-                part = batch.slice(i, _TEXTS_AT_A_TIME)
-                texts = _lower(part)
-                found, owner = _words(texts)
-                at = np.searchsorted(keys, found)
-                known = keys[at] == found
-                n = len(texts)
-                rare = np.split(found[~known], np.cumsum(np.bincount(owner[~known], minlength=n))[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("learned"), pa.array(model.score(texts.cast(pa.binary()).to_pylist())),
-                     pa.array(np.bincount(owner, minlength=n) + 1), pa.array(np.bincount(owner[known], minlength=n)),
-                     pa.array(np.bincount(owner[known], logs[at[known]], minlength=n), pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
-                    names=["doc_id", "learned", "score", "n_tokens", "n_common", "common", "rare"])
-
+    pairs = counted.where("kind = 1").select("key", "n").toArrow()
+    after = np.zeros((256, 256))
+    after.ravel()[pairs["key"].to_numpy()] = pairs["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy(), common["n"].to_numpy(), after))
+
+    def answer(key: tuple, asked: pa.Table) -> pa.Table:
+        after = shared.value[2]
+        runs = [np.cumsum(_from_planes(data.as_py())) for data in asked["runs"]]
+        every, at = _different(np.concatenate(runs))
+        counts = np.bincount(at, np.concatenate([_from_planes(data.as_py()) for data in asked["counts"]]))
+        short = np.stack([after.sum(axis=0), after[key[0].as_py() >> 8]])
+        costs = _costs(every, counts, short, order, width, context_share * after.sum()).astype("<f4")[at]
+        ends = np.cumsum([len(own) for own in runs])
+        return pa.table({"chunk": asked["chunk"], "near": asked["near"],
+                         "costs": pa.array([own.tobytes() for own in np.split(costs, ends[:-1])], pa.binary())})
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        words, counts, _ = shared.value
+        keys, logs = np.append(words, np.iinfo(np.int64).max), np.append(np.log10(counts + 1.0), 0)
+        part = opened(chunk["texts"][0])
+        own = coded(part)
+        costs = np.frombuffer(b"".join(answers.sort_by("near")["costs"].to_pylist()), dtype="<f4")
+        costs = costs[_different(_runs(own, width))[1]]
+        starts = np.cumsum([0, *(len(text) + 1 for text in own)])[:-1]
+        found, owner = _words(part["text"].combine_chunks())
+        at = np.searchsorted(keys, found)
+        known = keys[at] == found
+        n = len(part)
+        rare = np.split(found[~known], np.cumsum(np.bincount(owner[~known], minlength=n))[:-1])
+        return pa.table({
+            "doc_id": part["doc_id"], "learned": part["learned"], "score": np.add.reduceat(costs, starts, dtype=np.float64),
+            "n_tokens": np.bincount(owner, minlength=n) + 1, "n_common": np.bincount(owner[known], minlength=n),
+            "common": pa.array(np.bincount(owner[known], logs[at[known]], minlength=n), pa.float64()),
+            "rare": pa.array(rare, pa.list_(pa.int64()))})
+
+    answers = (
+        chunks.mapInArrow(ask, "chunk long, near long, runs binary, counts binary")
+        .groupBy("near").applyInArrow(answer, "chunk long, near long, costs binary")
+    )
     scored = cut_lineage(
-        texts.mapInArrow(score, "doc_id long, learned boolean, score double, n_tokens long, n_common long, common double, rare array<long>")
+        chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        .applyInArrow(score, "doc_id long, learned boolean, score double, n_tokens long, n_common long, common double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = (

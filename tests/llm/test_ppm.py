@@ -62,6 +62,13 @@ def test_scores_equal_a_direct_computation(make_docs, order, share):
         assert row.score == pytest.approx(by_matching(learned, text, order, share), rel=1e-4)
 
 
+def test_rare_long_contexts_are_kept_however_much_text_is_added(make_docs):
+    texts = ["a quick zebra"] * 2 + ["and so on " * 10_000] * 3
+    rows = score_texts(make_docs(list(enumerate(texts))), F.lit(True)).collect()
+    expected = by_matching(texts, texts[0], 6, 0)
+    assert [row.score for row in rows if row.doc_id < 2] == pytest.approx([expected] * 2, rel=1e-4)
+
+
 def test_nothing_to_learn_from_and_empty_table(make_docs):
     (row,) = score_texts(make_docs([(1, "a b")]), F.lit(False)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score == pytest.approx(-4 * math.log10(256), rel=1e-5)
