@@ -31,6 +31,13 @@ def test_equal_to_checking_every_pair(spark, make_docs):
     assert found == expected and len(found) > 15
 
 
+def test_short_items_are_found_inside_longer_documents(spark, make_docs):
+    items = spark.createDataFrame([(1, "Tea!"), (2, "two plus two is"), (3, "plus is"), (4, None)], "item_id long, text string")
+    docs = [(1, "We know that two plus, two is four; tea"), (2, "teapot and steam from two plus two"), (3, "tea"), (4, None)]
+    found = {(r.doc_id, r.item_id): r.containment for r in contained_items(make_docs(docs), items).collect()}
+    assert found == {(1, 1): 1.0, (1, 2): 1.0, (3, 1): 1.0}
+
+
 def test_empty_tables(spark, make_docs):
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert contained_items(make_docs([]), items).count() == 0
