@@ -36,15 +36,20 @@ def drop_without_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates.
 
-    Rows without a doc_id stay. Of rows that repeat a doc_id, one stays.
+    Rows without a doc_id stay. Different documents that share a doc_id are
+    told apart by their texts.
     """
-    classes = similar_documents(docs)
-    others = cut_lineage(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct())
-    kept = docs.join(broadcast_if_small(others), "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").count().where((F.col("count") > 1) & F.col("doc_id").isNotNull()).select("doc_id")
-    repeated = broadcast_if_small(repeated)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    named = keyed.where(F.col("doc_id").isNotNull())
+    classes = similar_documents(named.select(F.col("_row").alias("doc_id"), "text")).where(F.col("links") > 0)
+    classes = classes.select(F.col("doc_id").alias("_row"), "class_id").distinct()
+    members = cut_lineage(named.select("_row", "doc_id").join(classes, "_row"))
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    others = members.join(broadcast_if_small(first), "class_id").where(F.col("_row") != F.col("first._row"))
+    kept = keyed.join(broadcast_if_small(cut_lineage(others.select("_row").distinct())), "_row", "left_anti")
+    repeated = broadcast_if_small(members.groupBy("_row").count().where(F.col("count") > 1).select("_row"))
+    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

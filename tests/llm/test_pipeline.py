@@ -15,3 +15,10 @@ def test_stages_keep_clean_documents_and_the_columns(spark, data_root, scratch):
             docs = result
     assert {r.doc_id for r in result.select("doc_id").distinct().collect()} == {
         r.doc_id for r in docs.select("doc_id").distinct().collect()}
+
+
+def test_different_documents_that_share_an_id_both_stay(spark, make_docs):
+    one, other, third = (" ".join(f"{word}{i}" for i in range(60)) for word in ("sea", "hill", "wood"))
+    rows = [(7, one), (7, other), (7, other), (8, one + " end"), (9, third), (3, third), (None, one)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, make_docs(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(7, one), (7, other), (3, third), (0, one)])
