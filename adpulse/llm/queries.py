@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, language, near_duplicates, packing, ppm, sharding, token_files, toxicity
+from adpulse.llm import decontamination, language, near_duplicates, packing, phrases, ppm, sharding, token_files, toxicity
+from adpulse.llm.near_copies import near_copies
 from adpulse.llm.neighbours import nearest_neighbours
+from adpulse.llm.periodic_runs import periodic_runs
 from adpulse.llm.tokens import default_tokenizer_file
 from adpulse.session import new_work_dir
 from adpulse.sources.tables import read_table
@@ -82,3 +84,33 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most for how often they occur."""
+    found = phrases.collocations(phrases.frequent_runs(documents(spark, data_dir)))
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near copies of every document, and which document of each stays."""
+    return near_copies(documents(spark, data_dir))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each document the number of its periodic runs, the longest one, and checksums of all runs and of the collapsed text.
+
+    Of equally long runs the first counts, then the one with the smallest
+    period. exponent_milli is its length in thousandths of a period.
+    """
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
