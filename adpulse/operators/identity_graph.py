@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.identity import id_tokens
 from adpulse.operators.tagging import all_tags
-from adpulse.session import cut_lineage
+from adpulse.session import cut_lineage, new_work_dir
 
 
 def row_tokens(events: DataFrame, *keep: str) -> DataFrame:
@@ -93,28 +93,33 @@ def component_drift(events: DataFrame) -> DataFrame:
     """(day, token, previous_component, component) where a token's group changed its name.
 
     events has day and the device ids; a day's groups come from all rows up to
-    that day. Each day starts from the groups of the day before and adds only
-    links not seen earlier. Tokens are not listed on their first day, and rows
-    with a NULL day are left out.
+    that day. Each day starts from the groups of the day before. New links are
+    taken as links between these groups, so that only groups which merge are
+    searched, and then their members are renamed. Tokens are not listed on
+    their first day, and rows with a NULL day are left out.
     """
     tokens = row_tokens(events.where(F.col("day").isNotNull()), "day")
     first = F.min("day").alias("first_day")
     seen = cut_lineage(tokens.select("day", F.explode("tokens").alias("u")).groupBy("u").agg(first))
     edges = cut_lineage(token_edges(tokens, "day").groupBy("a", "b").agg(first))
-    before = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).limit(0)
-    changes = before.select(F.lit(None).cast("date").alias("day"), F.col("u").alias("token"),
+    folder = new_work_dir(events.sparkSession, "identity_groups")
+    groups = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).limit(0)
+    changes = groups.select(F.lit(None).cast("date").alias("day"), F.col("u").alias("token"),
                             F.col("v").alias("previous_component"), F.col("v").alias("component"))
     for day in sorted(row["first_day"] for row in edges.select("first_day").distinct().collect()):
-        fresh = edges.where(F.col("first_day") == F.lit(day)).select("a", "b")
-        now = component_links(fresh.union(before))
-        moved = (
-            now.join(before.withColumnRenamed("v", "previous"), "u", "left")
-            .withColumn("previous", F.coalesce("previous", "u"))
-            .where(F.col("previous") != F.col("v"))
-            .join(seen.where(F.col("first_day") < F.lit(day)), "u")
-        )
-        changes = changes.union(moved.select(F.lit(day), "u", "previous", "v"))
-        before = now
+        links = edges.where(F.col("first_day") == F.lit(day)).select("a", "b")
+        for end in ("a", "b"):
+            named = groups.select(F.col("u").alias(end), "v")
+            links = links.join(named, end, "left").withColumn(end, F.coalesce("v", end)).drop("v")
+        merged = component_links(links)
+        renamed = cut_lineage(groups.join(merged.select(F.col("u").alias("v"), F.col("v").alias("new")), "v", "left"))
+        moved = renamed.where(F.col("new").isNotNull()).select("u", F.col("v").alias("previous"), "new").union(
+            merged.select("u", "u", "v"))
+        known = moved.join(seen.where(F.col("first_day") < F.lit(day)), "u")
+        changes = changes.union(known.select(F.lit(day), "u", "previous", "new"))
+        # A checkpoint would keep what the optimizer has deduced about each column, which doubles every day.
+        renamed.select("u", F.coalesce("new", "v").alias("v")).union(merged).write.parquet(f"{folder}/{day}")
+        groups = events.sparkSession.read.parquet(f"{folder}/{day}")
     return changes
 
 

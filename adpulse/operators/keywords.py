@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import parse_log_timestamp
 from adpulse.functions.tags import keyword_tokens
 from adpulse.functions.text import not_blank
+from adpulse.session import broadcast_if_small, cut_lineage
 
 
 def token_counts(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -65,3 +67,32 @@ def keyword_trend_by_day(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("previous_day_occurrences"), F.lit(0)).alias("previous_day_occurrences"),
         (F.col("occurrences") - F.coalesce(F.col("previous_day_occurrences"), F.lit(0))).alias("change"),
     )
+
+
+def keyword_sets(events: DataFrame, share: int = 200) -> DataFrame:
+    """Sets of two or more keywords that at least one in `share` sessions has entirely.
+
+    A session has the tokens of all its rows, once each; sessions without any
+    do not count. The sets come from Spark's FP-growth, which deals the
+    sessions to tasks by keyword. lift compares a set's sessions with the
+    number expected if its keywords were independent.
+    """
+    sessions = (
+        events.select("sessionid", F.explode(keyword_tokens(F.col("keywords"))).alias("keyword"))
+        .groupBy("sessionid").agg(F.collect_set("keyword").alias("items"))
+    )
+    sessions = cut_lineage(sessions.select("items"))
+    total = sessions.count()
+    # A little less than the share, so that rounding loses no set; the exact test follows.
+    model = FPGrowth(itemsCol="items", minSupport=(1 - 1e-9) / share, minConfidence=1.0).fit(sessions)
+    found = cut_lineage(model.freqItemsets.where(F.col("freq") * share >= total))
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("keyword"), F.col("freq").alias("own"))
+    sets = found.where(F.size("items") > 1).select(F.array_join(F.array_sort("items"), "|").alias("keywords"), "items", "freq")
+    expected = F.exp(F.sum(F.log(F.col("own") / F.lit(total)))) * total
+    return (
+        sets.select("keywords", "freq", F.explode("items").alias("keyword"))
+        .join(broadcast_if_small(single), "keyword")
+        .groupBy("keywords", "freq")
+        .agg(F.count(F.lit(1)).cast("int").alias("size"), expected.alias("expected"))
+        .select("keywords", "size", F.col("freq").alias("sessions"), (F.col("freq") / F.col("expected")).alias("lift"))
+    )

@@ -8,7 +8,7 @@ folding, and NULL and the empty string are separate groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.kpi import KPI_NAMES, kpi_aggregates, kpi_vector
@@ -67,6 +67,23 @@ def hourly_kpis(df: DataFrame) -> DataFrame:
     return kpi_report(df.withColumn("hour", hour), ["hour"])
 
 
+def daily_kpi_revisions(df: DataFrame) -> DataFrame:
+    """The report of each event day as it stood after each day of arrival.
+
+    df has the ad log columns and file_day. Sums per pair of days are added up
+    over file_day, so the log is aggregated once. new_lines came on that
+    file_day; lines and the KPIs cover all that had come by then. Rows whose
+    requestdate does not parse form the NULL event day, and rows without a
+    file_day are left out.
+    """
+    day = F.to_date(parse_log_timestamp(F.col("requestdate")))
+    parts = df.where(F.col("file_day").isNotNull()).groupBy(day.alias("event_day"), "file_day").agg(
+        F.count(F.lit(1)).alias("new_lines"), *[c.alias(n) for n, c in kpi_aggregates("sql").items()])
+    so_far = Window.partitionBy("event_day").orderBy("file_day").rowsBetween(Window.unboundedPreceding, 0)
+    return parts.select("event_day", "file_day", "new_lines", F.sum("new_lines").over(so_far).alias("lines"),
+                        *[F.sum(n).over(so_far).alias(n) for n in KPI_NAMES])
+
+
 def all_dimension_kpis(df: DataFrame, dimensions: dict[str, list[str]] | None = None) -> DataFrame:
     """Named KPIs for several dimensions in one scan, as grouping sets.
 

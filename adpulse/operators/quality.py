@@ -7,7 +7,7 @@ shuffle carries one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import parse_log_timestamp
@@ -72,20 +72,31 @@ _FILE_HOUR = r"adlog-([0-9]{2})-c[0-9]+\.log"
 REQUESTDATE_FIELD = 11
 
 
+def file_day() -> Column:
+    """The date in source_file, or NULL if there is none."""
+    day = F.regexp_extract(F.col("source_file"), _FILE_DAY, 1)
+    return F.when(day != "", day).try_cast("date")
+
+
+def file_hour() -> Column:
+    """The beginning of the hour of arrival in source_file, or NULL if there is none."""
+    day = F.regexp_extract(F.col("source_file"), _FILE_DAY, 1)
+    hour = F.regexp_extract(F.col("source_file"), _FILE_HOUR, 1)
+    return parse_log_timestamp(F.concat(day, F.lit(" "), hour, F.lit(":00:00")))
+
+
 def late_arrivals_by_day(lines: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Per file day: ingestible lines, lines whose event time is more than the
     lateness limit before their file's hour, unparseable event times and the
     largest lag of a late line."""
-    day_text = F.regexp_extract(F.col("source_file"), _FILE_DAY, 1)
-    hour_text = F.regexp_extract(F.col("source_file"), _FILE_HOUR, 1)
-    file_hour = parse_log_timestamp(F.concat(day_text, F.lit(" "), hour_text, F.lit(":00:00")))
+    arrived = file_hour()
     fields = F.col("_f")
     kept = (
         lines.select("source_file", split_fields(F.col("value")).alias("_f"))
         .where(F.size(fields) >= FIELD_COUNT)
         .select(
-            F.to_date(F.when(day_text != "", day_text)).alias("file_day"),
-            file_hour.alias("_file_hour"),
+            file_day().alias("file_day"),
+            arrived.alias("_file_hour"),
             parse_log_timestamp(F.get(fields, REQUESTDATE_FIELD)).alias("_event"),
         )
         .withColumn("_lag", F.timestamp_diff("SECOND", F.col("_event"), F.col("_file_hour")))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from adpulse.functions.identity import id_tokens
 from adpulse.functions.numbers import amount, flag, parse_log_timestamp
 from adpulse.functions.tags import tag, tag_list
-from adpulse.operators import approx, audience, identity_graph, keywords, sessions, tagging
+from adpulse.operators import approx, audience, identity_graph, keywords, lookalike, sessions, tagging, users
 from adpulse.operators.propensity import click_propensity
+from adpulse.operators.win_price import bids, forecast_win_prices
+from adpulse.session import new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.dictionary import app_names, channel_names, duplicate_appids
 
@@ -171,3 +173,42 @@ def provider_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_trend_by_day(tables.ad_events(spark, data_dir))
+
+
+def keyword_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that at least one in 200 sessions has together."""
+    return keywords.keyword_sets(tables.ad_events(spark, data_dir))
+
+
+def user_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.user_retention_by_cohort(tables.ad_events(spark, data_dir))
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's activity, split into visits where half an hour passes without any."""
+    return users.user_visits(tables.ad_events(spark, data_dir))
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the tags of users who never clicked resemble those of users who did."""
+    click = (flag("requestmode") == 3) & (flag("iseffective") == 1)
+    tagged = tagging.event_tags(tables.ad_events(spark, data_dir), tables.app_dict_lines(spark, data_dir), extra_rules={"seed": click})
+    return lookalike.lookalike_audience(tagged)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Users shared by each two tags that at least 1% of users carry.
+
+    The log's users are added to the summaries in state_dir, or in a fresh
+    folder; the answer comes from the summaries.
+    """
+    folder = state_dir or new_work_dir(spark, "audience_summaries")
+    lookalike.add_to_summaries(event_tags(spark, data_dir), folder)
+    return lookalike.audience_overlap(spark, folder)
+
+
+def win_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bid of the last two days costs if won, learned from the five days before."""
+    rows = bids(tables.ad_events(spark, data_dir))
+    within = lambda days: F.col("day").between(*[F.lit(day).cast("date") for day in days])
+    return forecast_win_prices(rows.where(within(TRAIN_DAYS)), rows.where(within(SCORE_DAYS)))

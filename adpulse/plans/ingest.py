@@ -64,6 +64,12 @@ def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals_by_day(tables.ad_log_lines(spark, data_dir))
 
 
+def daily_kpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event day's KPIs as they stood after each day on which log files came in."""
+    lines = tables.ad_log_lines(spark, data_dir).withColumn("file_day", quality.file_day())
+    return kpi.daily_kpi_revisions(parse_ad_log(lines, keep=("file_day",)))
+
+
 def ad_events_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ad_events_quality_report(tables.ad_events(spark, data_dir))
 

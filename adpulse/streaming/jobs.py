@@ -10,7 +10,7 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.kpi import KPI_NAMES, kpi_aggregates
 from adpulse.functions.numbers import instant_to_wall_clock, parse_log_timestamp, wall_clock_instant
 from adpulse.operators import tagging
+from adpulse.operators.quality import file_hour
 from adpulse.schema import AD_LOG_COLUMNS
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
@@ -41,7 +42,7 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -90,16 +91,34 @@ def start_location_kpis(lines: DataFrame, report_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+def _with_event_time(lines: DataFrame) -> DataFrame:
+    rows = parse_ad_log(lines.withColumn("arrival", file_hour()), keep=("source_file", "arrival"))
+    return rows.withColumn("event_time", wall_clock_instant(parse_log_timestamp(F.col("requestdate"))))
+
+
+def _from_the_future() -> Column:
+    """True for rows dated after the hour in which their file arrived; false where that is unknown."""
+    end = wall_clock_instant(F.col("arrival")) + F.expr("INTERVAL 1 HOUR")
+    return F.coalesce(F.col("event_time") >= end, F.lit(False))
+
+
+def future_rows(lines: DataFrame) -> DataFrame:
+    """Per file, the rows that the hourly report leaves out because they are dated after their arrival."""
+    late = _with_event_time(lines).where(_from_the_future())
+    return late.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.max("requestdate").alias("latest"))
+
+
 def start_hourly_kpis(lines: DataFrame, output_dir: str, checkpoint_dir: str, lateness: str = "2 hours",
                       available_now: bool = True) -> StreamingQuery:
     """Named KPIs per event hour, emitted once an hour is closed by the watermark.
 
     Rows later than the lateness limit behind the newest event time seen are
-    dropped, and so are rows whose event time does not parse.
+    dropped, and so are rows whose event time does not parse. An event cannot
+    be later than the hour of arrival in its file's name. Rows that claim to be
+    are left out too, since a single one would close all hours before it;
+    future_rows counts them.
     """
-    parsed = parse_ad_log(lines).withColumn(
-        "event_time", wall_clock_instant(parse_log_timestamp(F.col("requestdate")))
-    ).where(F.col("event_time").isNotNull())
+    parsed = _with_event_time(lines).where(F.col("event_time").isNotNull() & ~_from_the_future())
     aggs = [c.alias(n) for n, c in kpi_aggregates("sql").items()]
     hourly = (
         parsed.withWatermark("event_time", lateness)
@@ -129,7 +148,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_ingest_ad_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw lines into a typed table; returns the table as typed arrays."""
     root = state_dir or new_work_dir(spark, "stream_ingest")
-    _run(start_ingest(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
+    run_to_end(start_ingest(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
     table = spark.read.parquet(f"{root}/data").select(*LINE_KEYS, *AD_LOG_COLUMNS)
     return typed_arrays(table, keep=LINE_KEYS)
 
@@ -138,17 +157,17 @@ def streaming_event_tags(spark: SparkSession, data_dir: str, state_dir: str | No
     root = state_dir or new_work_dir(spark, "stream_tags")
     query = start_event_tags(_lines(spark, data_dir), tables.app_dict_lines(spark, data_dir),
                              f"{root}/data", f"{root}/checkpoint")
-    _run(query)
+    run_to_end(query)
     return spark.read.parquet(f"{root}/data")
 
 
 def streaming_location_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or new_work_dir(spark, "stream_location_kpis")
-    _run(start_location_kpis(_lines(spark, data_dir), f"{root}/report", f"{root}/checkpoint"))
+    run_to_end(start_location_kpis(_lines(spark, data_dir), f"{root}/report", f"{root}/checkpoint"))
     return read_report(spark, f"{root}/report")
 
 
 def streaming_hourly_kpis_watermarked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or new_work_dir(spark, "stream_hourly_kpis")
-    _run(start_hourly_kpis(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
+    run_to_end(start_hourly_kpis(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/data")

@@ -1,8 +1,13 @@
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.kpi import KPI_NAMES
+from adpulse.functions.numbers import parse_log_timestamp
 from adpulse.operators import kpi
+from adpulse.operators.quality import file_day
+from adpulse.plans import ingest
 from adpulse.sources import tables
+from adpulse.sources.raw_log import parse_ad_log
 from tests.helpers import ad_rows
 
 # Eight rows of one group that tell the two rule sets apart:
@@ -103,3 +108,18 @@ def test_event_hours_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hours == ["2026-03-08 02:00:00", "2026-11-01 01:00:00"]
+
+
+def test_daily_revisions_add_up_to_the_report_over_all_lines(spark, small_dir):
+    lines = tables.ad_log_lines(spark, small_dir).withColumn("file_day", file_day())
+    rows = parse_ad_log(lines, keep=("file_day",)).withColumn("day", F.to_date(parse_log_timestamp(F.col("requestdate"))))
+    found = {(r.event_day, r.file_day): r for r in ingest.daily_kpi_revisions(spark, small_dir).collect()}
+    days = {(r.day, r.file_day): r.n for r in rows.groupBy("day", "file_day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {key: r.new_lines for key, r in found.items()} == days
+    for until in sorted({file for _, file in days}):
+        then = {r.day: r for r in kpi.kpi_report(rows.where(F.col("file_day") <= until), ["day"]).collect()}
+        for event, file in days:
+            if file == until:
+                row = found[event, file]
+                assert row.lines == sum(n for (e, f), n in days.items() if e == event and f <= until)
+                assert [row[name] for name in KPI_NAMES] == [pytest.approx(then[event][name], nan_ok=True) for name in KPI_NAMES]

@@ -83,3 +83,19 @@ def test_watermark_drops_rows_later_than_the_limit(spark, small_dir, scratch):
     assert hours.count() > 0
     assert hours.where(F.col("hour") < "2026-03-03").count() == 0
     assert old.count() > 0
+
+
+def test_a_date_in_the_far_future_closes_no_hour(spark, small_dir, scratch):
+    lines = tables.ad_log_lines(spark, small_dir)
+    files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    # Made up: a copy of one line that claims to be from 2099.
+    odd = parse_ad_log(lines, keep=("source_file", "value")).where(F.col("source_file") == files[0]).where("requestdate > '2026'").limit(1)
+    odd = odd.select("source_file", F.lit(-1).cast("long").alias("line_no"), F.expr("replace(value, requestdate, '2099-01-01 00:00:00')").alias("value"))
+    hours = []
+    for name, first in (("plain", lines.where(F.col("source_file") == files[0])), ("odd", lines.where(F.col("source_file") == files[0]).unionByName(odd))):
+        for part in (first, lines.where(F.col("source_file") != files[0])):
+            _land(part, f"{scratch}/{name}/in")
+            jobs.start_hourly_kpis(jobs.line_stream(spark, f"{scratch}/{name}/in"), f"{scratch}/{name}/out", f"{scratch}/{name}/ck").awaitTermination()
+        hours.append(sorted(map(str, spark.read.parquet(f"{scratch}/{name}/out").collect())))
+    assert hours[0] == hours[1] and len(hours[0]) > 50
+    assert [(r.source_file, r.rows, r.latest) for r in jobs.future_rows(odd).collect()] == [(files[0], 1, "2099-01-01 00:00:00")]
