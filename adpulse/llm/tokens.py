@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words are joined in groups of this many for one call of the tokenizer.
-_WORDS_PER_CALL = 200
-# At about 220 bytes a word, the cache takes up to 160 MB.
+# The tokenizer takes new words in texts of this many.
+_WORDS_PER_CALL = 50
+# Two generations of words at about 220 bytes each take up to 300 MB.
 _CACHED_WORDS = 700_000
-_SHORT_WORD = 10
+# In place of the ids of a word after a space, this says that the text must be encoded whole.
+_WHOLE = b""
 
 
 class WordCachedEncoder:
@@ -25,6 +27,10 @@ class WordCachedEncoder:
     seen before go through the tokenizer. Texts in which white space stands
     before a space are encoded whole, because there the pattern looks at the
     whole run of white space.
+
+    When the newer generation of remembered words is full, it becomes the older
+    one, whose words return when they are used again. Words that recur are
+    therefore kept, and the many that occur once are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -35,32 +41,41 @@ class WordCachedEncoder:
         self._starts_with_space = np.zeros(self.vocabulary_size, dtype=bool)
         for token, token_id in self._tokenizer.get_vocab().items():
             self._starts_with_space[token_id] = token.startswith("Ġ")
-        # Ids of words at the start of a text and after a space; None where the text must be encoded whole.
-        self._first: dict[str, bytes | None] = {}
-        self._later: dict[str, bytes | None] = {}
+        # Ids of words at the start of a text and after a space.
+        self._first: dict[str, bytes] = {}
+        self._later: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._ends: dict[str, bytes] = {}
 
-    def _forget(self) -> None:
-        """Make room: drop the long words, which recur least, or all words if that isn't enough."""
-        self._later = {word: ids for word, ids in self._later.items() if len(word) < _SHORT_WORD}
-        if len(self._later) > _CACHED_WORDS // 2:
-            self._later = {}
-        self._first = {}
-
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
-    def _learn_first(self, words: list[str]) -> None:
-        self._first.update(zip(words, self._ids(words)))
-        self._first.update((word, None) for word in words if word[-1:].isspace())
+    def _recall_first(self, words: list[str]) -> list[bytes]:
+        if len(self._first) > _CACHED_WORDS // 8:
+            self._first = {}
+        new = [word for word in words if word not in self._first]
+        self._first.update(zip(new, self._ids(new)))
+        return [self._first[word] for word in words]
 
-    def _learn_later(self, words: set[str]) -> None:
+    def _recall_later(self, words: list[str]) -> list[bytes]:
+        if len(self._later) > _CACHED_WORDS:
+            self._later, self._older = {}, self._later
+        found = list(map(self._later.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        returned = [self._older.get(words[i]) for i in new]
+        self._later.update((words[i], ids) for i, ids in zip(new, returned) if ids is not None)
+        self._learn_later([words[i] for i, ids in zip(new, returned) if ids is None])
+        for i in new:
+            found[i] = self._later[words[i]]
+        return found
+
+    def _learn_later(self, words: list[str]) -> None:
         plain, ended = set(), []
         for word in words:
             stem = word.rstrip(",.")
             if not word or word[-1].isspace():
-                self._later[word] = None
+                self._later[word] = _WHOLE
             elif stem != word and stem[-1:].isalpha():
                 # The pattern always cuts between a letter and these marks.
                 ended.append((word, stem, word[len(stem) :]))
@@ -69,15 +84,17 @@ class WordCachedEncoder:
             else:
                 plain.add(word)
         plain = list(plain)
-        for i in range(0, len(plain), _WORDS_PER_CALL):
-            group = plain[i : i + _WORDS_PER_CALL]
-            joined = self._ids([" " + " ".join(group)])[0]
-            starts = np.flatnonzero(self._starts_with_space[np.frombuffer(joined, dtype="<u4")])
-            if len(starts) == len(group):
-                cuts = [*(4 * starts).tolist(), len(joined)]
-                self._later.update((w, joined[a:b]) for w, a, b in zip(group, cuts, cuts[1:]))
-            else:
-                self._later.update(zip(group, self._ids([" " + word for word in group])))
+        groups = [plain[i : i + _WORDS_PER_CALL] for i in range(0, len(plain), _WORDS_PER_CALL)]
+        joined = self._ids([" " + " ".join(group) for group in groups])
+        ids = b"".join(joined)
+        starts = np.flatnonzero(self._starts_with_space[np.frombuffer(ids, dtype="<u4")])
+        ends = np.cumsum([len(part) // 4 for part in joined], dtype=np.int64)
+        found = np.diff(np.searchsorted(starts, ends), prepend=0)
+        if found.tolist() == [len(group) for group in groups]:
+            cuts = [*(4 * starts).tolist(), len(ids)]
+            self._later.update((w, ids[a:b]) for w, a, b in zip(plain, cuts, cuts[1:]))
+        else:  # a word that holds a space of its own kind
+            self._later.update(zip(plain, self._ids([" " + word for word in plain])))
         for word, stem, end in ended:
             if end not in self._ends:
                 self._ends[end] = self._ids([end])[0]
@@ -85,24 +102,28 @@ class WordCachedEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
-        if len(self._later) > _CACHED_WORDS:
-            self._forget()
-        split = [(text or "").split(" ") for text in texts]
-        self._learn_first(list({words[0] for words in split} - self._first.keys()))
-        later = list(itertools.chain.from_iterable(words[1:] for words in split))
-        ids = list(map(self._later.get, later))
-        missing = [i for i, found in enumerate(ids) if found is None]
-        self._learn_later({later[i] for i in missing})
-        for i in missing:
-            ids[i] = self._later[later[i]]
-        out, at = [], 0
-        for text, words in zip(texts, split):
-            end = at + len(words) - 1
-            try:
-                out.append(b"".join([self._first[words[0]], *ids[at:end]]))
-            except TypeError:  # a None among them
-                out.append(self._ids([text])[0])
-            at = end
+        split = pc.split_pattern(pa.array([text or "" for text in texts], pa.large_string()), " ")
+        starts = split.offsets.to_numpy()
+        first, later = split.flatten().take(pa.array(starts[:-1])).dictionary_encode(), split.flatten().dictionary_encode()
+        # The ids of each different word, once.
+        beginnings = first.dictionary.to_pylist()
+        known = self._recall_later(later.dictionary.to_pylist())
+        n_later = len(known)
+        known += self._recall_first(beginnings)
+        word = later.indices.to_numpy().astype(np.int64)
+        word[starts[:-1]] = first.indices.to_numpy() + n_later
+        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
+        whole = np.append(sizes[:n_later] == 0, [text[-1:].isspace() for text in beginnings]).astype(bool)
+        begins = np.cumsum(sizes) - sizes
+        # Put together by the places of all ids among those of the different words.
+        size = sizes[word]
+        ends = np.cumsum(size)
+        place = np.repeat(begins[word] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+        ids = np.frombuffer(b"".join(known), dtype="<u4")[place].tobytes()
+        cuts = (4 * np.append(0, ends)[starts]).tolist()
+        out = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i in np.unique(np.searchsorted(starts, np.flatnonzero(whole[word]), side="right") - 1).tolist():
+            out[i] = self._ids([texts[i] or ""])[0]
         return out
 
 
