@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import broadcast_if_small
+from adpulse.session import broadcast_if_small, cut_lineage
 
 # With so many minima, an item at the threshold is missed with a chance under (1 - threshold) ** 16.
 _MOST_MINIMA = 16
@@ -59,6 +59,24 @@ def _short_items(docs: DataFrame, items: DataFrame, shingle_words: int) -> DataF
     return found.join(broadcast_if_small(wanted), "run").select("doc_id", "item_id", F.lit(1.0).alias("containment"))
 
 
+def _found_by_shuffle(docs: DataFrame, searched: DataFrame, sized: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, item_id and both lists of shingles for each document and item that share a minimum.
+
+    Only single shingles and keys are shuffled to find the pairs. The lists
+    are then fetched once for each document and item found.
+    """
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    probes = with_shingles(keyed, "row", shingle_words).select("row", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    pairs = cut_lineage(probes.join(searched.select("item_key", "shingle"), "shingle").select("row", "item_key").distinct())
+    rows = keyed.join(broadcast_if_small(pairs.select("row").distinct()), "row", "left_semi").dropDuplicates(["row"])
+    lists = with_shingles(rows.select(F.struct("row", "doc_id").alias("doc"), "text"), "doc", shingle_words)
+    return (
+        pairs.join(lists.select("doc.row", "doc.doc_id", "shingles"), "row")
+        .join(sized.select("item_key", "item_id", "item"), "item_key")
+        .select("doc_id", "item_id", "item", "shingles")
+    )
+
+
 def contained_items(
     docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
@@ -76,24 +94,23 @@ def contained_items(
         with_shingles(items, "item_id", shingle_words)
         .select("item_id", F.array_distinct("shingles").alias("item"))
         .where(F.size("item") > 0)
-        .withColumn("partition", F.floor(F.log2(F.size("item"))))
+        .withColumns({"partition": F.floor(F.log2(F.size("item"))), "item_key": F.xxhash64("item_id", "item")})
     )
     # In a partition, items have up to 2 ** (partition + 1) - 1 shingles. Of these, a document may lack
     # a share of 1 - threshold; with one minimum more than that, one at least is in the document.
     largest = F.pow(F.lit(2.0), F.col("partition") + 1) - 1
     minima = F.least(F.floor(largest * (1 - threshold)) + 1, F.lit(_MOST_MINIMA)).cast("int")
     searched = sized.select(
-        "item_id", "item", F.explode(F.slice(F.array_sort("item"), F.lit(1), minima)).alias("shingle")
+        "item_key", "item_id", "item", F.explode(F.slice(F.array_sort("item"), F.lit(1), minima)).alias("shingle")
     )
     # The list of shingles goes no further than the join, which few rows pass. A plain explode would
     # have the optimizer test the list's size in the scan, computing the words again for each shingle.
     probes = with_shingles(docs, "doc_id", shingle_words).select("doc_id", "shingles", F.explode_outer("shingles").alias("shingle"))
     shared = F.size(F.array_intersect("item", "shingles")) / F.size("item")
-    found = (
-        probes.join(broadcast_if_small(searched), "shingle")
-        .select("doc_id", "item_id", shared.alias("containment"))
-        .where(F.col("containment") >= threshold)
-    )
+    small = broadcast_if_small(searched)
+    # A benchmark too large to be broadcast comes back unmarked.
+    candidates = _found_by_shuffle(docs, searched, sized, shingle_words) if small is searched else probes.join(small, "shingle")
+    found = candidates.select("doc_id", "item_id", shared.alias("containment")).where(F.col("containment") >= threshold)
     short = _short_items(docs, items, shingle_words)
     return (
         (found if short is None else found.unionByName(short))

@@ -37,17 +37,25 @@ class LanguageModel:
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages = languages
         smoothed = counts + 0.5
-        self._log = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T.astype(np.float32)
+        share = smoothed / smoothed.sum(axis=1, keepdims=True)
+        self._log = np.log(share).T.astype(np.float32)
+        self._usual = (share * np.log(share)).sum(axis=1)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language, its probability, and how usual the text is for it.
+
+        The last is the mean log probability of the text's runs of characters,
+        less that of the texts learned from: near 0 or above for texts in the
+        language, and far below for others.
+        """
         if not self.languages or not text or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
+            return UNDETERMINED, 0.0, 0.0
+        total, runs = np.zeros(len(self.languages)), 0
         for buckets in _buckets(text):
             total += self._log[buckets].sum(axis=0, dtype=np.float64)
+            runs += len(buckets)
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(total[best] / runs - self._usual[best])
 
 
 def learn_languages(docs: DataFrame, may_learn: Column, rows_per_language: int = 1000) -> LanguageModel:
@@ -79,19 +87,20 @@ def learn_languages(docs: DataFrame, may_learn: Column, rows_per_language: int =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """docs with lang_pred and score for each text.
+    """docs with lang_pred, score and usual for each text.
 
     lang_pred is one of the model's languages, or `und` with score 0 where the
     text is NULL or has no letter. score is the probability of that language
-    among all the model knows. All columns of docs are kept, but existing
-    columns lang_pred and score are replaced.
+    among all the model knows. usual tells texts in an unknown language apart:
+    see LanguageModel.predict. All columns of docs are kept, but existing
+    columns lang_pred, score and usual are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, usual double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([shared.value.predict(text) for text in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([shared.value.predict(text) for text in batch], columns=["lang_pred", "score", "usual"])
 
-    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")])
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "usual")])
     return docs.select(kept.alias("row"), predict("text").alias("found")).select("row.*", "found.*")

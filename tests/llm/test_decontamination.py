@@ -1,16 +1,22 @@
 import random
 
+import pytest
+
+from adpulse.llm import decontamination
 from adpulse.llm.decontamination import contained_items
 from tests.llm.test_near_duplicates import shingles_of
 from tests.llm.texts import ODD_TEXTS
 
 
-def test_equal_to_checking_every_pair(spark, make_docs):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_equal_to_checking_every_pair(spark, make_docs, monkeypatch, broadcast):
+    if not broadcast:  # as for a benchmark too large for it
+        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda df: df)
     draw = random.Random(6)
     words = ["".join(draw.choice("abcdefé") for _ in range(4)) for _ in range(300)]
     items = [(i, " ".join(draw.choices(words, k=draw.choice([5, 9, 30, 60, 200])))) for i in range(30)]
     items += [(40, None), (41, ""), (42, "One, two"), (43, "..."), (1, items[1][1])]
-    docs = [(i, text) for i, text in enumerate(ODD_TEXTS)] + [(50, "one TWO!"), (50, "one two"), (None, "x")]
+    docs = [(i, text) for i, text in enumerate(ODD_TEXTS)] + [(50, "one TWO!"), (50, "one two"), (None, "x"), (None, items[2][1])]
     for i in range(100, 160):
         around = draw.choices(words, k=draw.choice([0, 10, 3000]))
         quoted = (items[draw.randrange(30)][1] or "").upper().split()
