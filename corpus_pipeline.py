@@ -21,16 +21,27 @@ from adpulse.session import broadcast_if_small, cut_lineage, new_work_dir
 from adpulse.sources.tables import read_table
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, so that no result takes the place of a column of the same name."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not."""
     weights = learn_toxicity(docs, read_table(spark, data_dir, "labels"), learned_fold(5))
-    return score_toxicity(docs, weights).where(F.col("score") < 0.5).select(docs.columns)
+    return score_toxicity(_carried(docs), weights).where(F.col("score") < 0.5).select("document.*")
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are in one of the known languages rather than in any other of them."""
-    found = identify_languages(docs, learn_languages(docs, learned_fold(5)))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
+    """Documents in one of the known languages.
+
+    Texts without letters go, and so do those whose characters are far less
+    usual than the language's own. Short texts are given more leeway, since a
+    number or two already make them unusual.
+    """
+    found = identify_languages(_carried(docs), learn_languages(docs, learned_fold(5)))
+    usual = F.col("usual") >= -2.5 - 400 / F.greatest(F.length("text"), F.lit(1))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5) & usual).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,9 +64,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = cut_lineage(contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(docs.columns)
+    """Documents that contain no benchmark item.
+
+    Documents are told apart by doc_id and text, as either may be shared or NULL.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = contained_items(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaks = cut_lineage(found.select(F.col("doc_id").alias("_row")).distinct())
+    return keyed.join(broadcast_if_small(leaks), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
