@@ -1,10 +1,8 @@
-"""Joining documents whose word shingles overlap, by an LSH forest.
+"""Joining documents whose word shingles overlap, by banded MinHash.
 
-Each document has a MinHash signature, cut into one label per tree. A tree is
-a trie of its labels: documents that share a long prefix of their labels are
-likely to be similar. Prefixes are shortened from the full label until a pair
-at the threshold is found with the target recall; documents under one node of
-that depth are compared exactly.
+Each document has a MinHash signature, cut into one label per tree. Labels are
+as long as they can be while a pair at the threshold still shares one with the
+target recall. Documents that share a label are compared exactly.
 """
 
 from __future__ import annotations
