@@ -6,10 +6,11 @@ If it never followed that one, the model escapes to the next shorter context,
 leaving out the bytes it has already ruled out. Escapes are estimated by the
 number of different bytes seen (method C of Moffat, 1990).
 
-The model grows with the training texts and is never in one place. Texts are
-gathered in chunks. Each chunk sends its different runs (a context and the byte
-after it) to the partitions of their last context bytes, where all longer
-contexts of these runs are counted, and gets back what each run costs.
+The model grows with the training texts and is never in one place. Every task
+has its top, the contexts of up to two bytes. Texts are gathered in chunks. Each
+chunk sends its different runs (a context and the byte after it) to the groups of
+their last three context bytes, where all longer contexts of these runs are
+counted, and gets back what each run costs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.shingles import mix
 from adpulse.session import cut_lineage
 
 # This byte is in no UTF-8 text. It ends every text, and stands before its beginning.
@@ -30,6 +32,9 @@ _END = 0xFF
 _TEXTS_AT_A_TIME = 1024
 _CHUNK_BYTES = 8_000_000
 _HELD_COUNTS = 4_000_000
+# Contexts of up to this many bytes are known to every task: at most 2**24 runs, in UTF-8 text far fewer.
+_TOP = 2
+_FEWEST_GROUPS, _MOST_GROUPS = 32, 4096
 
 
 def _runs(texts: list[bytes], order: int) -> np.ndarray:
@@ -59,50 +64,79 @@ def _different(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], place[codes]
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on, which compresses well."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _dealt(runs: np.ndarray, width: int, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the runs in the order of their groups, and where each group begins and ends.
+
+    Runs whose contexts have the same last three bytes are in one group.
+    """
+    group = (mix((runs >> 8 * (width - _TOP)).astype(np.uint64)) % np.uint64(n_groups)).astype(np.uint16)
+    return np.argsort(group, kind="stable"), np.cumsum([0, *np.bincount(group, minlength=n_groups)])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers: their first bytes, then their second ones and so on."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd"), dtype=np.uint8)
+    return planes.reshape(size, n).T.copy().view(kind).ravel()
+
+
+def _shorter(runs: np.ndarray) -> np.ndarray:
+    """The runs without the first byte of their contexts."""
+    return runs >> 16 << 8 | runs & 255
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+def _top_of(runs: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The runs after contexts of 0, 1 and so on bytes with their counts, from those after the longest."""
+    top = [(runs, counts)]
+    for _ in range(_TOP):
+        runs, at = np.unique(_shorter(runs), return_inverse=True)
+        counts = np.bincount(at, counts, minlength=len(runs))
+        top.insert(0, (runs, counts))
+    return top
 
 
-def _costs(runs: np.ndarray, counts: np.ndarray, short: np.ndarray, order: int, width: int, least: float) -> np.ndarray:
+def _costs(runs: np.ndarray, counts: np.ndarray, top: list, order: int, width: int, least: float) -> np.ndarray:
     """The log10 probability of the byte of each run.
 
-    runs are different, in order, of `width` context bytes, and all have the
-    same last two. counts says how often each was learned. short has the
-    counts of all bytes after no context and after the last context byte.
-    Contexts seen fewer than `least` times are unknown.
+    runs are different, in order and of `width` context bytes, and counts says
+    how often each was learned. All runs learned whose contexts have the same
+    last three bytes as one of them are among them. top has the runs after
+    shorter contexts. Contexts seen fewer than `least` times are unknown.
     """
-    byte = runs & 255
     cost, escaped, unseen = np.zeros(len(runs)), np.zeros(len(runs)), np.ones(len(runs), dtype=bool)
     ruled_out: np.ndarray | int = 0  # how many bytes the longer context has ruled out
     longer = None
     for size in range(order, -1, -1):
-        if size > 1:
-            context = runs >> 8 * (width - size + 1)
-            context = np.cumsum(np.diff(context, prepend=context[:1]) != 0)
-            pairs, first, pair = np.unique(context << 8 | byte, return_index=True, return_inverse=True)
-            owner, times = pairs >> 8, np.bincount(pair, counts)
+        asked = runs >> 8 * (width - size + 1) << 8 | runs & 255
+        if size > _TOP:
+            known, place = np.unique(asked, return_inverse=True)
+            times = np.bincount(place, counts)
         else:
-            context, pair, owner, times = np.zeros(len(runs), dtype=np.int64), byte, np.zeros(256, dtype=np.int64), short[size]
-            first = None
+            learned, often = top[size]
+            here = np.isin(learned >> 8, asked >> 8)
+            known, place = np.unique(np.concatenate([learned[here], asked]), return_inverse=True)
+            times = np.bincount(place[: here.sum()], often[here], minlength=len(known))
+            place = place[here.sum() :]
+        owner = np.cumsum(np.diff(known >> 8, prepend=known[:1] >> 8) != 0)
+        context = owner[place]
         times = np.where(np.bincount(owner, times)[owner] >= least, times, 0)
         total, different = np.bincount(owner, times)[context], np.bincount(owner, times > 0)[context]
-        seen = times[pair]
+        seen = times[place]
         if longer is not None:
             # All that followed the longer context followed this one, too.
-            its_context, its_owner, its_times, its_first = longer
-            here = times if its_first is None else seen[its_first]
-            total = total - np.bincount(its_owner, np.where(its_times > 0, here, 0))[its_context]
+            its_known, its_owner, its_context = longer
+            again = times[np.searchsorted(known, _shorter(its_known))]
+            total = total - np.bincount(its_owner, again, minlength=its_context.max() + 1)[its_context]
         new = different - ruled_out
         every = np.maximum(total + new, 1)
         cost = np.where(unseen & (seen > 0), escaped + np.log10(np.maximum(seen, 1) / every), cost)
         escaped = np.where(new > 0, escaped + np.log10(np.maximum(new, 1) / every), escaped)
         unseen &= seen == 0
-        ruled_out, longer = different, (context, owner, times, first)
+        ruled_out, longer = different, (known[times > 0], owner[times > 0], context)
     return np.where(unseen, escaped - np.log10(np.maximum(256 - ruled_out, 1)), cost)
 
 
@@ -143,7 +177,7 @@ def _lower(part: pa.RecordBatch) -> pa.Array:
 
 
 def score_texts(
-    docs: DataFrame, learns: Column, order: int = 6, context_share: float = 0.0, word_share: float = 1e-6
+    docs: DataFrame, learns: Column, order: int = 6, context_share: float = 0.0, shared_words: int = 1_000_000
 ) -> DataFrame:
     """Scores of every row of docs (doc_id, text), learned from those where learns holds.
 
@@ -159,17 +193,16 @@ def score_texts(
 
     All contexts of up to `order` bytes, 1 to 6, are kept, unless context_share
     asks for those only that are at least that share of the text learned from.
-    Counts of single words are exact for all words: those with at least
-    word_share of all tokens go to every task, at most 1 / word_share of them,
-    and the others are joined. Words are told apart by 64-bit hashes. Rows with
+    Counts of single words are exact for all words: those of the most frequent
+    ones, at most shared_words, go to every task, and the others are joined. Words are told apart by 64-bit hashes. Rows with
     equal doc_id are all kept; other columns are ignored.
     """
-    width = max(order, 2)
+    width = max(order, _TOP + 1)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
                 writer.write_table(pa.Table.from_batches(parts).combine_chunks())
             return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
 
@@ -199,20 +232,22 @@ def score_texts(
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys), pa.array(counts)], names=["kind", "key", "n"])
 
-        words, pairs = _Counter(), _Counter()
+        words, top, chunks = _Counter(), _Counter(), _Counter()
         for batch in batches:
             for data in batch.column("texts"):
+                chunks.add(np.zeros(1, dtype=np.int64))
                 texts = opened(data)
                 texts = texts.filter(texts["learned"])
                 if not len(texts):
                     continue
                 words.add(np.concatenate([_words(texts["text"].combine_chunks())[0], np.zeros(len(texts), dtype=np.int64)]))
-                pairs.add(_runs(coded(texts), 1))
+                top.add(_runs(coded(texts), _TOP))
                 if words.size > _HELD_COUNTS // 2:
                     yield rows(0, words)
                     words = _Counter()
         yield rows(0, words)
-        yield rows(1, pairs)
+        yield rows(1, top)
+        yield rows(2, chunks)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,14 +256,16 @@ def score_texts(
                 own = coded(texts)
                 learned = np.repeat(texts["learned"].to_numpy(), [len(text) + 1 for text in own])
                 runs, at = _different(_runs(own, width))
-                counts = np.bincount(at, learned).astype(np.int64)
-                near, first = np.unique(runs >> 8 * (width - 1), return_index=True)
-                ends = np.append(first[1:], len(runs))
+                counts = np.bincount(at[learned], minlength=len(runs))
+                places, bounds = _dealt(runs, width, n_groups)
+                runs, counts = runs[places], counts[places]
+                spans = [(group, a, b) for group, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(near), chunk.as_py())), pa.array(near),
-                     pa.array([_planes(np.diff(runs[a:b], prepend=0)) for a, b in zip(first, ends)], pa.binary()),
-                     pa.array([_planes(counts[a:b]) for a, b in zip(first, ends)], pa.binary())],
-                    names=["chunk", "near", "runs", "counts"])
+                    [pa.array(np.full(len(spans), chunk.as_py())), pa.array([group for group, _, _ in spans], pa.int32()),
+                     pa.array([b - a for _, a, b in spans], pa.int64()),
+                     pa.array([_packed(np.diff(runs[a:b], prepend=0)) for _, a, b in spans], pa.binary()),
+                     pa.array([_packed(counts[a:b]) for _, a, b in spans], pa.binary())],
+                    names=["chunk", "group", "n", "runs", "counts"])
 
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learns, F.lit(False)).alias("learned")
@@ -239,30 +276,45 @@ def score_texts(
     )
     words = counted.where("kind = 0").select("key", "n")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("key").alias("different")).first()
-    common = words.where(F.col("n") >= word_share * totals["tokens"]).orderBy("key").toArrow()
-    pairs = counted.where("kind = 1").select("key", "n").toArrow()
-    after = np.zeros((256, 256))
-    after.ravel()[pairs["key"].to_numpy()] = pairs["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy(), common["n"].to_numpy(), after))
+    # Words by the binary digits of their counts, the most frequent first.
+    least, n_shared = 2**63 - 1, 0
+    for row in words.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect():
+        n_shared += row["count"]
+        if n_shared > shared_words:
+            break
+        least = 2 ** (row["digits"] - 1)
+    common = words.where(F.col("n") >= least).orderBy("key").toArrow()
+    top = counted.where("kind = 1").orderBy("key").select("key", "n").toArrow()
+    top = _top_of(top["key"].to_numpy(), top["n"].to_numpy())
+    n_chunks = counted.where("kind = 2").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
+    # A group then gets about as many runs as a chunk has.
+    n_groups = min(max(n_chunks, _FEWEST_GROUPS), _MOST_GROUPS)
+    shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy(), common["n"].to_numpy(), top))
 
     def answer(key: tuple, asked: pa.Table) -> pa.Table:
-        after = shared.value[2]
-        runs = [np.cumsum(_from_planes(data.as_py())) for data in asked["runs"]]
+        top, sizes = shared.value[2], asked["n"].to_pylist()
+        runs = [np.cumsum(_unpacked(data.as_py(), n, "<i8")) for data, n in zip(asked["runs"], sizes)]
         every, at = _different(np.concatenate(runs))
-        counts = np.bincount(at, np.concatenate([_from_planes(data.as_py()) for data in asked["counts"]]))
-        short = np.stack([after.sum(axis=0), after[key[0].as_py() >> 8]])
-        costs = _costs(every, counts, short, order, width, context_share * after.sum()).astype("<f4")[at]
-        ends = np.cumsum([len(own) for own in runs])
-        return pa.table({"chunk": asked["chunk"], "near": asked["near"],
-                         "costs": pa.array([own.tobytes() for own in np.split(costs, ends[:-1])], pa.binary())})
+        counts = np.bincount(at, np.concatenate([_unpacked(data.as_py(), n, "<i8") for data, n in zip(asked["counts"], sizes)]))
+        costs = _costs(every, counts, top, order, width, context_share * top[0][1].sum()).astype("<f4")[at]
+        # Many runs cost the same, so each answer lists its different costs once.
+        found = [np.unique(own, return_inverse=True) for own in np.split(costs, np.cumsum(sizes)[:-1])]
+        return pa.table({"chunk": asked["chunk"], "group": asked["group"], "n": asked["n"],
+                         "costs": pa.array([different.tobytes() for different, _ in found], pa.binary()),
+                         "places": pa.array([_packed(places.astype("<u4")) for _, places in found], pa.binary())})
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         words, counts, _ = shared.value
         keys, logs = np.append(words, np.iinfo(np.int64).max), np.append(np.log10(counts + 1.0), 0)
         part = opened(chunk["texts"][0])
         own = coded(part)
-        costs = np.frombuffer(b"".join(answers.sort_by("near")["costs"].to_pylist()), dtype="<f4")
-        costs = costs[_different(_runs(own, width))[1]]
+        runs, at = _different(_runs(own, width))
+        answers = answers.sort_by("group")
+        costs = np.empty(len(runs), dtype=np.float32)
+        costs[_dealt(runs, width, n_groups)[0]] = np.concatenate(
+            [np.frombuffer(own.as_py(), dtype="<f4")[_unpacked(places.as_py(), n.as_py(), "<u4")]
+             for own, places, n in zip(answers["costs"], answers["places"], answers["n"])])
+        costs = costs[at]
         starts = np.cumsum([0, *(len(text) + 1 for text in own)])[:-1]
         found, owner = _words(part["text"].combine_chunks())
         at = np.searchsorted(keys, found)
@@ -276,8 +328,8 @@ def score_texts(
             "rare": pa.array(rare, pa.list_(pa.int64()))})
 
     answers = (
-        chunks.mapInArrow(ask, "chunk long, near long, runs binary, counts binary")
-        .groupBy("near").applyInArrow(answer, "chunk long, near long, costs binary")
+        chunks.mapInArrow(ask, "chunk long, group int, n long, runs binary, counts binary")
+        .groupBy("group").applyInArrow(answer, "chunk long, group int, n long, costs binary, places binary")
     )
     scored = cut_lineage(
         chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
@@ -286,7 +338,7 @@ def score_texts(
     )
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
-        .join(words.where(F.col("n") < word_share * totals["tokens"]), "key")
+        .join(words.where(F.col("n") < least), "key")
         .groupBy("row")
         .agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     )

@@ -48,7 +48,7 @@ def by_matching(learned, text, order, share):
 def test_scores_equal_a_direct_computation(make_docs, order, share):
     rows = list(enumerate(TEXTS)) + [(None, "no id")]
     learned = [text for i, text in rows if i is not None and i % 3 != 2]
-    found = score_texts(make_docs(rows), F.col("doc_id") % 3 != 2, order, share, word_share=0.01).collect()
+    found = score_texts(make_docs(rows), F.col("doc_id") % 3 != 2, order, share, shared_words=8).collect()
     assert len(found) == len(rows)
     counts = Counter(w for t in learned for w in words_of(t))
     n = sum(counts.values()) + len(learned)
