@@ -317,14 +317,15 @@ def score_texts(
         costs = costs[at]
         starts = np.cumsum([0, *(len(text) + 1 for text in own)])[:-1]
         found, owner = _words(part["text"].combine_chunks())
-        at = np.searchsorted(keys, found)
-        known = keys[at] == found
+        place, different = pd.factorize(found)
+        at = np.searchsorted(keys, different)
+        known, logs = (keys[at] == different)[place], logs[at][place]
         n = len(part)
         rare = np.split(found[~known], np.cumsum(np.bincount(owner[~known], minlength=n))[:-1])
         return pa.table({
             "doc_id": part["doc_id"], "learned": part["learned"], "score": np.add.reduceat(costs, starts, dtype=np.float64),
             "n_tokens": np.bincount(owner, minlength=n) + 1, "n_common": np.bincount(owner[known], minlength=n),
-            "common": pa.array(np.bincount(owner[known], logs[at[known]], minlength=n), pa.float64()),
+            "common": pa.array(np.bincount(owner[known], logs[known], minlength=n), pa.float64()),
             "rare": pa.array(rare, pa.list_(pa.int64()))})
 
     answers = (
