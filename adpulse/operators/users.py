@@ -1,4 +1,4 @@
-"""How users come back: retention by first day, and visits."""
+"""How users come back, and how often ads reach them: retention by first day, visits and exposures."""
 
 from __future__ import annotations
 
@@ -57,3 +57,18 @@ def user_visits(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.sum("events").alias("events"), F.sum("clicks").alias("clicks"),
         F.size(F.array_distinct(F.flatten(F.collect_list("apps")))).cast("long").alias("apps"),
     ).drop("session_window")
+
+
+def advertiser_reach_frequency(events: DataFrame) -> DataFrame:
+    """How many known users each advertiser reached once, twice and so on.
+
+    An exposure is a session with an effective impression, so repeated rows
+    count once. An advertiser's users add up to its reach.
+    """
+    shown = (flag("requestmode") == 2) & (flag("iseffective") == 1)
+    return (
+        events.where(shown).select("advertisersid", user_id().alias("user_id"), "sessionid")
+        .where(is_known_user(F.col("user_id")) & F.col("sessionid").isNotNull())
+        .groupBy("advertisersid", "user_id").agg(F.count_distinct("sessionid").alias("exposures"))
+        .groupBy("advertisersid", "exposures").agg(F.count(F.lit(1)).alias("users"))
+    )

@@ -88,6 +88,10 @@ def advertiser_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.advertiser_spend(tables.ad_events(spark, data_dir))
 
 
+def advertiser_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.advertiser_reach_frequency(tables.ad_events(spark, data_dir))
+
+
 def top_keywords_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.top_keywords_by_province(tables.ad_events(spark, data_dir))
 

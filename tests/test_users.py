@@ -2,7 +2,7 @@
 
 import datetime as dt
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -64,3 +64,13 @@ def test_a_visit_ends_only_after_more_than_the_gap(spark):
     events = ad_rows(spark, [{"imei": "made-up", "requestdate": t} for t in times])
     found = sorted((str(row.visit_start), row.events) for row in user_visits(events).collect())
     assert found == [("2026-03-02 23:50:00", 2), ("2026-03-03 00:50:01", 1)]
+
+
+def test_reach_and_frequency_equal_a_plain_count(spark, folder):
+    rows = tables.ad_events(spark, folder).select(user_id().alias("u"), "advertisersid", "sessionid", "requestmode", "iseffective").collect()
+    shown = {(r.advertisersid, r.u, r.sessionid) for r in rows if r.requestmode == 2 and r.iseffective == 1 and r.u != NO_USER}
+    exposures = Counter((advertiser, user) for advertiser, user, _ in shown)
+    expected = Counter((advertiser, n) for (advertiser, _), n in exposures.items())
+    found = audience.advertiser_reach_frequency(spark, folder)
+    assert expected and {(r.advertisersid, r.exposures): r.users for r in found.collect()} == expected
+    assert [t for _, t in found.dtypes] == ["int", "bigint", "bigint"]
