@@ -2,7 +2,8 @@
 
 Equal texts stay together. Groups of equal texts are packed by best-fit
 decreasing: the largest group first, each into the shard with the least room
-that still holds it.
+that still holds it. The packing sees how many groups there are of each size,
+so its work grows with the number of different sizes.
 """
 
 from __future__ import annotations
@@ -12,14 +13,12 @@ import bisect
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.session import cut_lineage
+from adpulse.session import broadcast_if_small, cut_lineage
 
 # Bytes that a document takes in a shard besides its text.
 ROW_BYTES = 16
-# Groups smaller than this share of a shard are packed in bundles of about that size.
-_ITEMS_PER_SHARD = 1000
-# Documents of a shard are numbered in this many parts.
-_SLOT_PARTS = 256
+# The rows of a shard, and the groups of a size, are numbered in this many parts.
+_PARTS = 256
 
 
 class RoomTree:
@@ -63,47 +62,65 @@ class RoomTree:
         return entry
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """The shard of each size, opening as few shards of the given capacity as best fit needs.
+def best_fit_decreasing(counts: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """(size, shard, number of groups) for the given (size, number of groups), largest size first.
 
-    A size over capacity gets a shard of its own.
+    Opens as few shards of the given capacity as best fit needs. A size over
+    capacity gets a shard of its own. The shard with the least room stays the
+    tightest one until it is full, so it takes all it can hold of a size at once.
     """
-    tree, shards, n = RoomTree(), [0] * len(sizes), 0
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = tree.take_tightest(sizes[i])
-        if found is None:
-            found, n = (max(capacity, sizes[i]), n), n + 1
-        room, shards[i] = found
-        tree.add(room - sizes[i], shards[i])
-    return shards
-
-
-def balanced_shards(sizes: list[int], n_shards: int) -> list[int]:
-    """Shards 0 to n_shards - 1 of near equal size for indivisible sizes.
-
-    Items over an equal share get a shard of their own. For the others, the
-    capacity starts at an equal share and grows by a twentieth of a per cent
-    until best-fit decreasing needs no more shards than there are.
+    tree, placed, n = RoomTree(), [], 0
+    for size, count in sorted(counts, reverse=True):
+        while count:
+            found = tree.take_tightest(size)
+            if found is None:
+                found, n = (max(capacity, size), n), n + 1
+            room, shard = found
+            taken = min(count, room // size)
+            placed.append((size, shard, taken))
+            tree.add(room - taken * size, shard)
+            count -= taken
+    return placed
+
+
+def balanced_shards(counts: list[tuple[int, int]], n_shards: int) -> list[tuple[int, int, int]]:
+    """(size, shard, number of groups) with shards 0 to n_shards - 1 of near equal size.
+
+    Groups over an equal share get a shard of their own. For the others, the
+    capacity starts at an equal share and grows, by at most a twentieth of a
+    per cent at a time, until best-fit decreasing needs no more shards than
+    there are.
     """
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    left, total, alone = n_shards, sum(sizes), 0
-    while left > 1 and alone < len(order) and sizes[order[alone]] * left > total:
-        total -= sizes[order[alone]]
-        left -= 1
-        alone += 1
-    shards = [0] * len(sizes)
-    for shard, i in enumerate(order[:alone]):
-        shards[i] = shard
-    rest = order[alone:]
-    capacity = -(-total // left)
+    left, total = n_shards, sum(size * count for size, count in counts)
+    alone, rest = [], []
+    for size, count in sorted(counts, reverse=True):
+        while count and left > 1 and size * left > total:
+            alone.append((size, len(alone), 1))
+            total, left, count = total - size, left - 1, count - 1
+        if count:
+            rest.append((size, count))
+    capacity, step = -(-total // left), 1
     while rest:
-        packed = best_fit_decreasing([sizes[i] for i in rest], capacity)
-        if max(packed) < left:
-            for i, shard in zip(rest, packed):
-                shards[i] = alone + shard
-            break
-        capacity += max(1, capacity // 2000)
-    return shards
+        packed = best_fit_decreasing(rest, capacity)
+        if max(shard for _, shard, _ in packed) < left:
+            return alone + [(size, len(alone) + shard, count) for size, shard, count in packed]
+        capacity += min(step, max(1, capacity // 2000))
+        step *= 2
+    return alone
+
+
+def _numbered(rows: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """rows with a column `name` that counts the rows of each key from 0 without gaps.
+
+    rows has a column _part, and each part of a key is numbered by itself.
+    """
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    first = rows.groupBy(key, "_part").count().select(
+        key, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")
+    )
+    within = F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order))
+    numbered = rows.withColumn("_row", within).join(first, [key, "_part"])
+    return numbered.withColumn(name, F.col("_first") + F.col("_row") - 1).drop("_first", "_row")
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 40) -> DataFrame:
@@ -115,8 +132,8 @@ def shard_documents(docs: DataFrame, n_shards: int = 40) -> DataFrame:
     of a shard from 0 without gaps. NULL texts count as empty. Other columns
     are ignored, and repeated rows are kept.
 
-    Groups under a thousandth of a shard are packed in bundles, so the packing
-    sees at most 2,000 sizes per shard, however many documents there are.
+    Only the different group sizes are collected, with their counts. They add
+    up to no more than all bytes, so there are at most sqrt(2 * bytes) of them.
     """
     text = F.coalesce("text", F.lit(""))
     rows = cut_lineage(
@@ -125,41 +142,24 @@ def shard_documents(docs: DataFrame, n_shards: int = 40) -> DataFrame:
             (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("_text"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(_SLOT_PARTS)).cast("int").alias("_part"),
         )
     )
-    n_items = n_shards * _ITEMS_PER_SHARD
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("total")).first()["total"]
-    groups = rows.groupBy("_text").agg(F.sum("size").alias("size"))
-    large = groups.where(F.col("size") * n_items >= total)
-    bundle = F.pmod("_text", F.lit(n_items))
-    small = groups.where(F.col("size") * n_items < total).groupBy(bundle.alias("key")).agg(F.sum("size").alias("size"))
-    # At most n_items large groups exist, and n_items bundles.
-    items = (
-        large.select(F.lit(True).alias("alone"), F.col("_text").alias("key"), "size")
-        .unionByName(small.select(F.lit(False).alias("alone"), "key", "size"))
-        .orderBy("alone", "key")
-        .collect()
-    )
-    shards = balanced_shards([row["size"] for row in items], n_shards)
+    part = lambda column: F.pmod(F.xxhash64(column), F.lit(_PARTS)).cast("int")
+    groups = cut_lineage(rows.groupBy("_text").agg(F.sum("size").alias("_size")).withColumn("_part", part("_text")))
+    counts = [(row["_size"], row["count"]) for row in groups.groupBy("_size").count().collect()]
+    # For each size, the shards that take its groups and the number of groups up to each.
+    places: dict[int, list[tuple[int, int]]] = {}
+    for size, shard, count in balanced_shards(counts, n_shards):
+        taken = places.setdefault(size, [])
+        taken.append((count + (taken[-1][0] if taken else 0), shard))
     found = docs.sparkSession.createDataFrame(
-        [(row["alone"], row["key"], shard) for row, shard in zip(items, shards)], "alone boolean, key long, shard int"
-    )
-    own = found.where("alone").select(F.col("key").alias("_text"), F.col("shard").alias("_own"))
-    bundled = found.where("not alone").select(F.col("key").alias("_bundle"), F.col("shard").alias("_bundled"))
-    placed = (
-        rows.withColumn("_bundle", bundle)
-        .join(F.broadcast(own), "_text", "left")
-        .join(F.broadcast(bundled), "_bundle", "left")
-        .withColumn("shard", F.coalesce("_own", "_bundled"))
-    )
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    first = placed.groupBy("shard", "_part").count().select(
-        "shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")
+        list(places.items()), "_size long, _places array<struct<upto: long, shard: int>>"
     )
-    within = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("doc_id", "_text"))
-    return (
-        placed.withColumn("_row", within)
-        .join(F.broadcast(first), ["shard", "_part"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("_first") + F.col("_row") - 1).alias("slot"))
+    shard = F.filter("_places", lambda place: F.col("_number") < place["upto"])[0]["shard"]
+    sharded = cut_lineage(
+        _numbered(groups, "_size", ["_text"], "_number")
+        .join(broadcast_if_small(found), "_size")
+        .select("_text", shard.alias("shard"))
     )
+    placed = cut_lineage(rows.join(sharded, "_text").withColumn("_part", part("doc_id")))
+    return _numbered(placed, "shard", ["doc_id", "_text"], "slot").select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from adpulse.llm.sharding import RoomTree, balanced_shards, best_fit_decreasing, shard_documents
 from tests.llm.texts import ODD_TEXTS
@@ -32,14 +32,14 @@ def test_best_fit_decreasing_equals_a_plain_scan():
             rooms.append(100)
         rooms[j] -= sizes[i]
         expected[i] = j
-    assert best_fit_decreasing(sizes, 100) == expected
+    found = best_fit_decreasing(list(Counter(sizes).items()), 100)
+    assert Counter({(size, shard): n for size, shard, n in found}) == Counter(zip(sizes, expected))
 
 
 def test_oversized_groups_get_a_shard_and_the_rest_stay_equal():
-    shards = balanced_shards([1000, 10, 10, 10, 10, 10, 10], 4)
     sums = defaultdict(int)
-    for size, shard in zip([1000, 10, 10, 10, 10, 10, 10], shards):
-        sums[shard] += size
+    for size, shard, count in balanced_shards([(1000, 1), (10, 6)], 4):
+        sums[shard] += size * count
     assert sorted(sums.values()) == [20, 20, 20, 1000]
     assert balanced_shards([], 4) == []
 
@@ -60,7 +60,7 @@ def test_shards_of_documents(make_docs, spark, medium_dir):
         sums[r.shard] += r.size
         slots[r.shard].append(r.slot)
     assert set(sums) == set(range(7))
-    assert max(sums.values()) <= 1.01 * min(sums.values())
+    assert max(sums.values()) <= 1.002 * min(sums.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
