@@ -15,10 +15,11 @@ from pyspark.sql import SparkSession
 
 from adpulse.plans import audience, daily, geo, ingest, profiles, publish, reports
 from adpulse.sources.sinks import write_parquet
+from adpulse.streaming import attribution
 from adpulse.streaming import jobs as streaming
 
 # Later modules win, so publishing versions replace the plain report jobs.
-_MODULES = [reports, ingest, audience, geo, profiles, streaming, publish, daily]
+_MODULES = [reports, ingest, audience, geo, profiles, streaming, attribution, publish, daily]
 
 
 def find_job(name: str):

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from adpulse.functions.identity import id_tokens
 from adpulse.functions.numbers import amount, flag, parse_log_timestamp
 from adpulse.functions.tags import tag, tag_list
-from adpulse.operators import approx, audience, identity_graph, keywords, lookalike, sessions, tagging, users
+from adpulse.operators import approx, audience, identity_graph, keywords, lookalike, planning, privacy, sessions, tagging, users
 from adpulse.operators.propensity import click_propensity
 from adpulse.operators.win_price import bids, forecast_win_prices
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.dictionary import app_names, channel_names, duplicate_appids
+from adpulse.sources.sinks import write_parquet
+from adpulse.sources.versions import commit_version, new_version
 
 
 def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,3 +218,34 @@ def win_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = bids(tables.ad_events(spark, data_dir))
     within = lambda days: F.col("day").between(*[F.lit(day).cast("date") for day in days])
     return forecast_win_prices(rows.where(within(TRAIN_DAYS)), rows.where(within(SCORE_DAYS)))
+
+
+def bid_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of auctions that a bid of a given price would win, per ad-slot type."""
+    return planning.bid_landscape(tables.ad_events(spark, data_dir))
+
+
+def app_mix_for_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten apps to advertise in, each adding the most users not reached by those before."""
+    return planning.app_mix_for_reach(tables.ad_events(spark, data_dir))
+
+
+def advertiser_audience_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that set the users who click an advertiser's ads apart from all users."""
+    click = (flag("requestmode") == 3) & (flag("iseffective") == 1)
+    clicked = F.when(click, F.col("advertisersid"))
+    tagged = tagging.event_tags(tables.ad_events(spark, data_dir), tables.app_dict_lines(spark, data_dir),
+                                extra_rules={"clicked": clicked})
+    return planning.advertiser_audience_index(tagged)
+
+
+def audience_device_export(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Write the hashed device ids of the WIFI and games audience to state_dir, in place of the export before.
+
+    Without state_dir the export goes to a fresh folder.
+    """
+    folder = state_dir or new_work_dir(spark, "device_export")
+    path = new_version(folder)
+    write_parquet(privacy.audience_device_ids(tables.ad_events(spark, data_dir)), path)
+    commit_version(spark, folder, path)
+    return spark.read.parquet(path)

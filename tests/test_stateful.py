@@ -1,5 +1,7 @@
 """Incremental ingest, daily profile merges and the area-cache refresh across reruns."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import parse_log_timestamp
@@ -65,6 +67,24 @@ def test_day_by_day_merge_equals_single_run(spark, small_dir, scratch):
     assert _same(final, once)
 
 
+def test_merge_rewrites_only_buckets_with_new_tags(spark, scratch):
+    day = lambda text: datetime.date.fromisoformat(text)
+    daily = lambda rows: spark.createDataFrame(rows, "day date, user_id string, tag string, weight long")
+    first = [(day("2026-03-02"), f"IM:{i}", "D00010001", 1) for i in range(100)]
+    second = [(day("2026-03-03"), "IM:7", "D00010001", 2), (day("2026-03-03"), "IM:7", "K:a", 1)]
+    profiles.merge_days(spark, daily(first), scratch, n_buckets=8)
+    before = profiles.bucket_paths(spark, scratch)
+    profiles.merge_days(spark, daily(second), scratch, n_buckets=5)
+    after = profiles.bucket_paths(spark, scratch)
+    assert set(before) == set(after) == set(range(8))
+    assert sum(before[b] != after[b] for b in before) == 1
+    got = {(r.user_id, r.tag): (r.weight, str(r.first_day), str(r.last_day))
+           for r in profiles.current_profiles(spark, scratch).collect()}
+    expected = {(user, tag): (weight, "2026-03-02", "2026-03-02") for _, user, tag, weight in first}
+    expected |= {("IM:7", "D00010001"): (3, "2026-03-02", "2026-03-03"), ("IM:7", "K:a"): (1, "2026-03-03", "2026-03-03")}
+    assert got == expected
+
+
 def test_area_refresh_is_idempotent(spark, small_dir):
     events = tables.ad_events(spark, small_dir)
     cache, replies = tables.area_cache(spark, small_dir), tables.geocode_replies(spark, small_dir)
