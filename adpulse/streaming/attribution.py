@@ -11,7 +11,7 @@ from adpulse.functions.text import not_blank
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
 from adpulse.sources.raw_log import parse_ad_log
-from adpulse.streaming.jobs import line_stream, run_to_end
+from adpulse.streaming.jobs import run_to_end, table_stream
 
 
 def attributed_clicks(lines: DataFrame) -> DataFrame:
@@ -52,6 +52,6 @@ def streaming_click_attribution(spark: SparkSession, data_dir: str, state_dir: s
     Output and progress stay in state_dir, where the next call goes on, or in a fresh folder.
     """
     root = state_dir or new_work_dir(spark, "stream_click_attribution")
-    lines = line_stream(spark, data_dir, f"{tables.AD_LOG_LINES}.parquet")
+    lines = table_stream(spark, data_dir, tables.AD_LOG_LINES)
     run_to_end(start_click_attribution(lines, f"{root}/data", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/data")

@@ -42,6 +42,15 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The raw-line table data_dir/name.parquet, one file or a folder of part files, as a stream.
+
+    A file stream takes a single file only through a pattern, so the name is
+    given as one. It finds the part files of a folder as well.
+    """
+    return line_stream(spark, f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
