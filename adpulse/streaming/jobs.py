@@ -164,7 +164,7 @@ def streaming_ingest_ad_log(spark: SparkSession, data_dir: str, state_dir: str |
 
 def streaming_event_tags(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or new_work_dir(spark, "stream_tags")
-    query = start_event_tags(_lines(spark, data_dir), tables.app_dict_lines(spark, data_dir),
+    query = start_event_tags(table_stream(spark, data_dir, tables.AD_LOG_LINES), tables.app_dict_lines(spark, data_dir),
                              f"{root}/data", f"{root}/checkpoint")
     run_to_end(query)
     return spark.read.parquet(f"{root}/data")

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from adpulse.streaming import attribution
+from adpulse.streaming import attribution, jobs
 from tests.test_attribution import made_up_lines
 
 
@@ -27,6 +27,7 @@ def _tables(spark, folder, parts):
 
 @pytest.mark.parametrize("job", [
     attribution.streaming_click_attribution,
+    jobs.streaming_event_tags,
 ])
 def test_part_files_give_the_same_rows_as_one_file(spark, scratch, job):
     whole = job(spark, _tables(spark, f"{scratch}/whole", 0)).collect()
