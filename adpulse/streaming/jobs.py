@@ -178,5 +178,5 @@ def streaming_location_kpis(spark: SparkSession, data_dir: str, state_dir: str |
 
 def streaming_hourly_kpis_watermarked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or new_work_dir(spark, "stream_hourly_kpis")
-    run_to_end(start_hourly_kpis(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
+    run_to_end(start_hourly_kpis(table_stream(spark, data_dir, tables.AD_LOG_LINES), f"{root}/data", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/data")
