@@ -157,7 +157,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_ingest_ad_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw lines into a typed table; returns the table as typed arrays."""
     root = state_dir or new_work_dir(spark, "stream_ingest")
-    run_to_end(start_ingest(_lines(spark, data_dir), f"{root}/data", f"{root}/checkpoint"))
+    run_to_end(start_ingest(table_stream(spark, data_dir, tables.AD_LOG_LINES), f"{root}/data", f"{root}/checkpoint"))
     table = spark.read.parquet(f"{root}/data").select(*LINE_KEYS, *AD_LOG_COLUMNS)
     return typed_arrays(table, keep=LINE_KEYS)
 
