@@ -150,10 +150,6 @@ def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
 # Output and progress stay in state_dir, where the next call goes on. Without it
 # a job starts anew in a fresh folder.
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_stream(spark, data_dir, f"{tables.AD_LOG_LINES}.parquet")
-
-
 def streaming_ingest_ad_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw lines into a typed table; returns the table as typed arrays."""
     root = state_dir or new_work_dir(spark, "stream_ingest")
@@ -172,7 +168,7 @@ def streaming_event_tags(spark: SparkSession, data_dir: str, state_dir: str | No
 
 def streaming_location_kpis(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or new_work_dir(spark, "stream_location_kpis")
-    run_to_end(start_location_kpis(_lines(spark, data_dir), f"{root}/report", f"{root}/checkpoint"))
+    run_to_end(start_location_kpis(table_stream(spark, data_dir, tables.AD_LOG_LINES), f"{root}/report", f"{root}/checkpoint"))
     return read_report(spark, f"{root}/report")
 
 

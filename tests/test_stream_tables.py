@@ -30,6 +30,7 @@ def _tables(spark, folder, parts):
     jobs.streaming_event_tags,
     jobs.streaming_hourly_kpis_watermarked,
     jobs.streaming_ingest_ad_log,
+    jobs.streaming_location_kpis,
 ])
 def test_part_files_give_the_same_rows_as_one_file(spark, scratch, job):
     whole = job(spark, _tables(spark, f"{scratch}/whole", 0)).collect()
