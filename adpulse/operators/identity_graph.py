@@ -10,7 +10,9 @@ checkpointed to the shared checkpoint folder so the lineage stays short and a
 lost executor only repeats the current round. A token on a huge share of rows
 costs little in the partial min aggregates. For the joins, the minimum of each
 token is checkpointed first: adaptive execution splits a skewed join only if
-both sides come straight from a shuffle.
+both sides come straight from a shuffle. All joins ask for a merge join: their
+sides grow with the log, and a broadcast in each round would gather the tokens
+in the driver again and again.
 """
 
 from __future__ import annotations
@@ -40,13 +42,13 @@ def _normalized(pairs: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = cut_lineage(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
-    moved = both.where(F.col("v") > F.col("u")).join(low, "u")
+    moved = both.where(F.col("v") > F.col("u")).join(low.hint("merge"), "u")
     return _normalized(moved.select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     low = cut_lineage(edges.groupBy("u").agg(F.min("v").alias("m")))
-    moved = edges.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    moved = edges.join(low.hint("merge"), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _normalized(moved.unionByName(own))
 
@@ -54,7 +56,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every token has one edge and it points at a root (one job)."""
     centres = edges.select(F.col("u").alias("v")).distinct()
-    pointing_at_non_root = edges.join(centres, "v", "left_semi").select("u")
+    pointing_at_non_root = edges.join(centres.hint("merge"), "v", "left_semi").select("u")
     several_edges = edges.groupBy("u").count().where(F.col("count") > 1).select("u")
     return pointing_at_non_root.unionByName(several_edges).isEmpty()
 
@@ -84,7 +86,7 @@ def token_components(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows")
     )
     links = component_links(token_edges(tokens))
-    return nodes.join(links, nodes["token"] == links["u"], "left").select(
+    return nodes.join(links.hint("merge"), nodes["token"] == links["u"], "left").select(
         "token", F.coalesce(F.col("v"), F.col("token")).alias("component"), "rows"
     )
 
@@ -110,12 +112,13 @@ def component_drift(events: DataFrame) -> DataFrame:
         links = edges.where(F.col("first_day") == F.lit(day)).select("a", "b")
         for end in ("a", "b"):
             named = groups.select(F.col("u").alias(end), "v")
-            links = links.join(named, end, "left").withColumn(end, F.coalesce("v", end)).drop("v")
+            links = links.join(named.hint("merge"), end, "left").withColumn(end, F.coalesce("v", end)).drop("v")
         merged = component_links(links)
-        renamed = cut_lineage(groups.join(merged.select(F.col("u").alias("v"), F.col("v").alias("new")), "v", "left"))
+        new_names = merged.select(F.col("u").alias("v"), F.col("v").alias("new"))
+        renamed = cut_lineage(groups.join(new_names.hint("merge"), "v", "left"))
         moved = renamed.where(F.col("new").isNotNull()).select("u", F.col("v").alias("previous"), "new").union(
             merged.select("u", "u", "v"))
-        known = moved.join(seen.where(F.col("first_day") < F.lit(day)), "u")
+        known = moved.join(seen.where(F.col("first_day") < F.lit(day)).hint("merge"), "u")
         changes = changes.union(known.select(F.lit(day), "u", "previous", "new"))
         # A checkpoint would keep what the optimizer has deduced about each column, which doubles every day.
         renamed.select("u", F.coalesce("new", "v").alias("v")).union(merged).write.parquet(f"{folder}/{day}")
@@ -136,7 +139,7 @@ def merged_identity_profiles(tagged_tokens: DataFrame, components: DataFrame) ->
         .agg(F.sum("weight").alias("weight"))
     )
     return (
-        per_token.join(components.select("token", "component"), "token")
+        per_token.join(components.select("token", "component").hint("merge"), "token")
         .groupBy("component", "tag")
         .agg(F.sum("weight").cast("long").alias("weight"))
     )

@@ -5,9 +5,12 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from adpulse.functions.identity import id_tokens
-from adpulse.operators.identity_graph import component_drift, token_components
+from adpulse.operators.identity_graph import (
+    _large_star, _normalized, _small_star, component_drift, row_tokens, token_components, token_edges,
+)
 from adpulse.sources import tables
 from tests.helpers import ad_rows
+from tests.test_plans import _plan
 
 
 def _union_find(token_rows):
@@ -149,3 +152,16 @@ def test_drift_of_the_log_matches_union_find(spark, small_dir):
     got = [tuple(r) for r in component_drift(events).collect()]
     assert len(got) == len(set(got)) > 0 and set(got) == _drift(events)
     assert component_drift(events.limit(0)).count() == 0
+
+
+def test_groups_are_joined_without_gathering_tokens_in_the_driver(spark):
+    # Made-up device ids: two groups that a row of the next day joins.
+    events = ad_rows(spark, [
+        {"imei": "d", "mac": "c", "requestdate": "2026-03-02"}, {"idfa": "b", "mac": "a", "requestdate": "2026-03-02"},
+        {"imei": "d", "idfa": "b", "requestdate": "2026-03-03"},
+    ]).withColumn("day", F.to_date("requestdate"))
+    edges = _normalized(token_edges(row_tokens(events)))
+    for joined in (_large_star(edges), _small_star(edges), token_components(events), component_drift(events)):
+        assert joined.collect()
+        plan = _plan(joined)
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
