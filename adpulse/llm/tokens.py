@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
+import codecs
 import functools
-import itertools
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 # Words are joined in groups of this many for one call of the tokenizer.
 _WORDS_PER_CALL = 200
-# At about 220 bytes a word, the cache takes up to 160 MB.
-_CACHED_WORDS = 700_000
+# At about 200 bytes a word, the cache takes up to 200 MB.
+_CACHED_WORDS = 1_000_000
+# Longer words, and words of several parts from _SHORT_WORD on, recur too seldom to be kept.
+_LONGEST_KEPT = 40
 _SHORT_WORD = 10
 
+# Latin and Cyrillic letters. Words of these, ASCII and common dashes and quotes are cut into parts here, by the split
+# pattern of byte-level BPE; the tokenizer cuts all others itself.
+_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ"
+_PLAIN_WORD = re.compile(rf"(?!\s)[\t\n\r!-~{_LETTERS}‐-‧]+(?<!\s)")
+_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+
+# Stands between parts. UTF-8 never has this byte.
+_BETWEEN = b"\xff"
+
+
+def _byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary, and a space for _BETWEEN."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    characters = [chr(byte if byte in visible else next(others)) for byte in range(0x100)]
+    characters[_BETWEEN[0]] = " "
+    return "".join(characters)
+
+
+_BYTE_CHARACTERS = _byte_characters()
+
 
 class WordCachedEncoder:
     """Whole-text encoding with a byte-level BPE tokenizer that remembers words.
@@ -22,7 +47,8 @@ class WordCachedEncoder:
     A byte-level BPE with the usual split pattern never joins a non-space
     character with a space after it. A text may therefore be cut before every
     single space and encoded word by word with the same ids. Only words not
-    seen before go through the tokenizer. Texts in which white space stands
+    seen before go through the tokenizer, and of those with punctuation or line
+    ends only the parts not seen before. Texts in which white space stands
     before a space are encoded whole, because there the pattern looks at the
     whole run of white space.
     """
@@ -35,74 +61,106 @@ class WordCachedEncoder:
         self._starts_with_space = np.zeros(self.vocabulary_size, dtype=bool)
         for token, token_id in self._tokenizer.get_vocab().items():
             self._starts_with_space[token_id] = token.startswith("Ġ")
-        # Ids of words at the start of a text and after a space; None where the text must be encoded whole.
-        self._first: dict[str, bytes | None] = {}
-        self._later: dict[str, bytes | None] = {}
-        self._ends: dict[str, bytes] = {}
+        # The same model for parts that are already cut and spelled in the vocabulary's characters.
+        self._part_tokenizer = Tokenizer(self._tokenizer.model)
+        self._part_tokenizer.pre_tokenizer = CharDelimiterSplit(" ")
+        split = self._tokenizer.pre_tokenizer
+        self._cuts_parts = (
+            isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+            and self._tokenizer.normalizer is None
+            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+        )
+        # Ids of words after a space, and of parts without a space before them.
+        self._later: dict[str, bytes] = {}
+        self._inner: dict[str, bytes] = {}
 
     def _forget(self) -> None:
-        """Make room: drop the long words, which recur least, or all words if that isn't enough."""
-        self._later = {word: ids for word, ids in self._later.items() if len(word) < _SHORT_WORD}
-        if len(self._later) > _CACHED_WORDS // 2:
-            self._later = {}
-        self._first = {}
+        """Make room: keep the shorter half of the words, which recur most."""
+        middle = np.median(np.fromiter(map(len, self._later), dtype=np.int64)) if self._later else 0
+        self._later = {word: ids for word, ids in self._later.items() if len(word) < middle}
+        self._inner = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
-    def _learn_first(self, words: list[str]) -> None:
-        self._first.update(zip(words, self._ids(words)))
-        self._first.update((word, None) for word in words if word[-1:].isspace())
-
-    def _learn_later(self, words: set[str]) -> None:
-        plain, ended = set(), []
-        for word in words:
-            stem = word.rstrip(",.")
+    def _cut_at_spaces(self, joined: bytes) -> list[bytes]:
+        """Ids cut before each that starts with a space."""
+        starts = np.flatnonzero(self._starts_with_space[np.frombuffer(joined, dtype="<u4")])
+        cuts = [*(4 * starts).tolist(), len(joined)]
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        found = {}
+        for i in range(0, len(parts), _WORDS_PER_CALL):
+            group = parts[i : i + _WORDS_PER_CALL]
+            # A part without a space follows one that stands alone, so that each starts at a space.
+            spelled = _BETWEEN.join([p.encode() if p[0] == " " else b" " + _BETWEEN + p.encode() for p in group])
+            text, _ = codecs.charmap_decode(spelled, "strict", _BYTE_CHARACTERS)
+            (encoded,) = self._part_tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = self._cut_at_spaces(np.array(encoded.ids, dtype="<u4").tobytes())
+            found.update((p, x if p[0] == " " else x[4:]) for p, x in zip(group, ids, strict=True))
+        return found
+
+    def _encode_plain(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words after a space, put together from those of their parts."""
+        parts = _PARTS.findall(" " + " ".join(words))
+        later, inner = self._later, self._inner
+        new = self._encode_parts([p for p in set(parts) if (p[1:] not in later if p[0] == " " else p not in inner)])
+        joined = b"".join([new.get(p) or (later[p[1:]] if p[0] == " " else inner[p]) for p in parts])
+        for part, ids in new.items():
+            if len(part) <= _LONGEST_KEPT:
+                if part[0] == " ":
+                    later[part[1:]] = ids
+                else:
+                    inner[part] = ids
+        found = dict(zip(words, self._cut_at_spaces(joined), strict=True))
+        later.update([(word, ids) for word, ids in found.items() if len(word) < _SHORT_WORD and word not in later])
+        return found
+
+    def _encode_new(self, words: set[str]) -> dict[str, bytes | None]:
+        """Ids of words after a space; None where the text must be encoded whole."""
+        plain = list(filter(_PLAIN_WORD.fullmatch, words)) if self._cuts_parts else []
+        found: dict[str, bytes | None] = self._encode_plain(plain) if plain else {}
+        if len(plain) == len(words):
+            return found
+        others = []
+        for word in words.difference(plain):
             if not word or word[-1].isspace():
-                self._later[word] = None
-            elif stem != word and stem[-1:].isalpha():
-                # The pattern always cuts between a letter and these marks.
-                ended.append((word, stem, word[len(stem) :]))
-                if stem not in self._later:
-                    plain.add(stem)
+                found[word] = None
             else:
-                plain.add(word)
-        plain = list(plain)
-        for i in range(0, len(plain), _WORDS_PER_CALL):
-            group = plain[i : i + _WORDS_PER_CALL]
-            joined = self._ids([" " + " ".join(group)])[0]
-            starts = np.flatnonzero(self._starts_with_space[np.frombuffer(joined, dtype="<u4")])
-            if len(starts) == len(group):
-                cuts = [*(4 * starts).tolist(), len(joined)]
-                self._later.update((w, joined[a:b]) for w, a, b in zip(group, cuts, cuts[1:]))
-            else:
-                self._later.update(zip(group, self._ids([" " + word for word in group])))
-        for word, stem, end in ended:
-            if end not in self._ends:
-                self._ends[end] = self._ids([end])[0]
-            self._later[word] = self._later[stem] + self._ends[end]
+                others.append(word)
+        for i in range(0, len(others), _WORDS_PER_CALL):
+            group = others[i : i + _WORDS_PER_CALL]
+            ids = self._cut_at_spaces(self._ids([" " + " ".join(group)])[0])
+            if len(ids) != len(group):
+                ids = self._ids([" " + word for word in group])
+            found.update(zip(group, ids))
+            self._later.update((word, x) for word, x in zip(group, ids) if len(word) <= _LONGEST_KEPT)
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
-        if len(self._later) > _CACHED_WORDS:
+        if len(self._later) + len(self._inner) > _CACHED_WORDS:
             self._forget()
-        split = [(text or "").split(" ") for text in texts]
-        self._learn_first(list({words[0] for words in split} - self._first.keys()))
-        later = list(itertools.chain.from_iterable(words[1:] for words in split))
-        ids = list(map(self._later.get, later))
-        missing = [i for i, found in enumerate(ids) if found is None]
-        self._learn_later({later[i] for i in missing})
-        for i in missing:
-            ids[i] = self._later[later[i]]
-        out, at = [], 0
-        for text, words in zip(texts, split):
-            end = at + len(words) - 1
-            try:
-                out.append(b"".join([self._first[words[0]], *ids[at:end]]))
-            except TypeError:  # a None among them
+        firsts, rows, gaps, missing = [], [], [], set()
+        for text in texts:
+            first, *words = (text or "").split(" ")
+            ids = list(map(self._later.get, words))
+            gap = [(i, words[i]) for i, found in enumerate(ids) if found is None]
+            missing.update([word for _, word in gap])
+            firsts.append(first)
+            rows.append(ids)
+            gaps.append(gap)
+        new = self._encode_new(missing)
+        out = []
+        for text, first, first_ids, ids, gap in zip(texts, firsts, self._ids(firsts), rows, gaps):
+            for i, word in gap:
+                ids[i] = new[word]
+            if ids and (first[-1:].isspace() or any(new[word] is None for _, word in gap)):
                 out.append(self._ids([text])[0])
-            at = end
+            else:
+                out.append(first_ids + b"".join(ids))
         return out
 
 

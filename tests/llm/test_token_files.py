@@ -25,6 +25,46 @@ def test_cached_encoding_equals_whole_text_encoding(tokenizer, tokenizer_file, s
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_every_kind_of_character_is_cut_like_in_whole_texts(tokenizer, tokenizer_file):
+    characters = [chr(c) for c in [*range(0x600), *range(0x2000, 0x2100), 0x3000, 0x4E2D, 0x1F600]]
+    shapes = ["x a{0}b {0}c d{0} {0} 1{0}2 '{0}s e", "x it's{0}ll we'{0}re.\n{0}Go,{0}{0}on ***{0}\n\n{0}f"]
+    texts = [shape.format(character) for character in characters for shape in shapes]
+    encoder = WordCachedEncoder(tokenizer_file)
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_of_known_parts_are_not_tokenized_again(tokenizer, tokenizer_file, monkeypatch):
+    encoder = WordCachedEncoder(tokenizer_file)
+    encoder.encode(["x remarkable undertaking!\nFurthermore nevertheless###"])
+    sent = []
+
+    class Watched:
+        def __init__(self, watched):
+            self._watched = watched
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return self._watched.encode_batch_fast(texts, **options)
+
+    for name, value in list(vars(encoder).items()):
+        if isinstance(value, Tokenizer):
+            monkeypatch.setattr(encoder, name, Watched(value))
+    text = "x undertaking###Furthermore nevertheless!\nFurthermore remarkable###"
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sent == ["x"]
+
+
+def test_forgotten_words_are_encoded_again(tokenizer, tokenizer_file, monkeypatch):
+    monkeypatch.setattr("adpulse.llm.tokens._CACHED_WORDS", 20)
+    encoder = WordCachedEncoder(tokenizer_file)
+    for i in range(30):
+        text = f"x the number{'s' * (i % 7)} of item{i}.\nAfter all, " + "lengthy" * i
+        (ids,) = encoder.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_come_back_from_the_files(make_docs, tokenizer, tokenizer_file, scratch, spark):
     rows = [(3 * i, text) for i, text in enumerate(ODD_TEXTS)] + [(6, "repeated"), (6, "repeated"), (None, "no id")]
     folder = f"file:{scratch}/tokens"
