@@ -22,11 +22,11 @@ _SHORT_WORD = 10
 # Latin and Cyrillic letters. Words of these, ASCII and common dashes and quotes are cut into parts here, by the split
 # pattern of byte-level BPE; the tokenizer cuts all others itself.
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ"
-_PLAIN_WORD = re.compile(rf"(?!\s)[\t\n\r!-~{_LETTERS}‐-‧]+(?<!\s)")
+_PLAIN_WORD = re.compile(rf" (?!\s)[\t\n\r!-~{_LETTERS}‐-‧]+(?<!\s)")
 _PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
 
-# Stands between parts. UTF-8 never has this byte.
-_BETWEEN = b"\xff"
+# Stands between words and between parts. Texts that have it are encoded whole.
+_BETWEEN = "\0"
 
 
 def _byte_characters() -> str:
@@ -34,7 +34,7 @@ def _byte_characters() -> str:
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
     characters = [chr(byte if byte in visible else next(others)) for byte in range(0x100)]
-    characters[_BETWEEN[0]] = " "
+    characters[ord(_BETWEEN)] = " "
     return "".join(characters)
 
 
@@ -70,15 +70,13 @@ class WordCachedEncoder:
             and self._tokenizer.normalizer is None
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
-        # Ids of words after a space, and of parts without a space before them.
-        self._later: dict[str, bytes] = {}
-        self._inner: dict[str, bytes] = {}
+        # Ids of words with the space before them, and of parts of words.
+        self._known: dict[str, bytes] = {}
 
     def _forget(self) -> None:
         """Make room: keep the shorter half of the words, which recur most."""
-        middle = np.median(np.fromiter(map(len, self._later), dtype=np.int64)) if self._later else 0
-        self._later = {word: ids for word, ids in self._later.items() if len(word) < middle}
-        self._inner = {}
+        middle = np.median(np.fromiter(map(len, self._known), dtype=np.int64))
+        self._known = {word: ids for word, ids in self._known.items() if len(word) < middle}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -90,74 +88,71 @@ class WordCachedEncoder:
         cuts = [*(4 * starts).tolist(), len(joined)]
         return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        found = {}
+    def _learn_parts(self, parts: list[str]) -> None:
         for i in range(0, len(parts), _WORDS_PER_CALL):
             group = parts[i : i + _WORDS_PER_CALL]
             # A part without a space follows one that stands alone, so that each starts at a space.
-            spelled = _BETWEEN.join([p.encode() if p[0] == " " else b" " + _BETWEEN + p.encode() for p in group])
+            spelled = _BETWEEN.join([part if part[0] == " " else " " + _BETWEEN + part for part in group]).encode()
             text, _ = codecs.charmap_decode(spelled, "strict", _BYTE_CHARACTERS)
             (encoded,) = self._part_tokenizer.encode_batch_fast([text], add_special_tokens=False)
             ids = self._cut_at_spaces(np.array(encoded.ids, dtype="<u4").tobytes())
-            found.update((p, x if p[0] == " " else x[4:]) for p, x in zip(group, ids, strict=True))
-        return found
+            self._known.update([(p, x if p[0] == " " else x[4:]) for p, x in zip(group, ids, strict=True)])
 
     def _encode_plain(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words after a space, put together from those of their parts."""
-        parts = _PARTS.findall(" " + " ".join(words))
-        later, inner = self._later, self._inner
-        new = self._encode_parts([p for p in set(parts) if (p[1:] not in later if p[0] == " " else p not in inner)])
-        joined = b"".join([new.get(p) or (later[p[1:]] if p[0] == " " else inner[p]) for p in parts])
-        for part, ids in new.items():
-            if len(part) <= _LONGEST_KEPT:
-                if part[0] == " ":
-                    later[part[1:]] = ids
-                else:
-                    inner[part] = ids
+        """Ids of words, put together from those of their parts."""
+        parts = _PARTS.findall("".join(words))
+        new = list(set(parts).difference(self._known))
+        self._learn_parts(new)
+        joined = b"".join(map(self._known.__getitem__, parts))
+        for part in new:
+            if len(part) > _LONGEST_KEPT:
+                del self._known[part]
         found = dict(zip(words, self._cut_at_spaces(joined), strict=True))
-        later.update([(word, ids) for word, ids in found.items() if len(word) < _SHORT_WORD and word not in later])
+        self._known.update([(word, ids) for word, ids in found.items() if len(word) <= _SHORT_WORD])
         return found
 
     def _encode_new(self, words: set[str]) -> dict[str, bytes | None]:
-        """Ids of words after a space; None where the text must be encoded whole."""
+        """Ids of words with the space before them; None where the text must be encoded whole."""
         plain = list(filter(_PLAIN_WORD.fullmatch, words)) if self._cuts_parts else []
         found: dict[str, bytes | None] = self._encode_plain(plain) if plain else {}
         if len(plain) == len(words):
             return found
         others = []
         for word in words.difference(plain):
-            if not word or word[-1].isspace():
+            if word[-1].isspace():
                 found[word] = None
             else:
                 others.append(word)
         for i in range(0, len(others), _WORDS_PER_CALL):
             group = others[i : i + _WORDS_PER_CALL]
-            ids = self._cut_at_spaces(self._ids([" " + " ".join(group)])[0])
+            ids = self._cut_at_spaces(self._ids(["".join(group)])[0])
             if len(ids) != len(group):
-                ids = self._ids([" " + word for word in group])
+                ids = self._ids(group)
             found.update(zip(group, ids))
-            self._later.update((word, x) for word, x in zip(group, ids) if len(word) <= _LONGEST_KEPT)
+            self._known.update([(word, x) for word, x in zip(group, ids) if len(word) <= _LONGEST_KEPT])
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
-        if len(self._later) + len(self._inner) > _CACHED_WORDS:
+        if len(self._known) > _CACHED_WORDS:
             self._forget()
-        firsts, rows, gaps, missing = [], [], [], set()
+        firsts, rows, missing = [], [], set()
         for text in texts:
-            first, *words = (text or "").split(" ")
-            ids = list(map(self._later.get, words))
-            gap = [(i, words[i]) for i, found in enumerate(ids) if found is None]
-            missing.update([word for _, word in gap])
+            text = text or ""
+            # The first word has no space before it. It is the whole text if that can't be cut.
+            first, *words = [text] if _BETWEEN in text else text.replace(" ", _BETWEEN + " ").split(_BETWEEN)
+            ids = list(map(self._known.get, words))
+            gaps = [i for i, found in enumerate(ids) if found is None]
+            unknown = [words[i] for i in gaps]
+            missing.update(unknown)
             firsts.append(first)
-            rows.append(ids)
-            gaps.append(gap)
+            rows.append((ids, gaps, unknown))
         new = self._encode_new(missing)
         out = []
-        for text, first, first_ids, ids, gap in zip(texts, firsts, self._ids(firsts), rows, gaps):
-            for i, word in gap:
+        for text, first, first_ids, (ids, gaps, unknown) in zip(texts, firsts, self._ids(firsts), rows):
+            for i, word in zip(gaps, unknown):
                 ids[i] = new[word]
-            if ids and (first[-1:].isspace() or any(new[word] is None for _, word in gap)):
+            if ids and (first[-1:].isspace() or None in map(new.get, unknown)):
                 out.append(self._ids([text])[0])
             else:
                 out.append(first_ids + b"".join(ids))
